@@ -155,14 +155,17 @@ class Star:
     def _dim_country_side(self) -> DataFrame:
         return small_side(self.dim_country, self.max_broadcast_rows)
 
+    def cells_with(self, extra: tuple[str, ...] = ()) -> DataFrame:
+        """Rated cells: row_id, country, continent, report_date, the ``extra``
+        sheet columns, metric_code, type, metric_order and score_numeric.
+        Lookup duplicates repeat cells."""
+        enriched = enrich(self.clean, self._lookup_side)
+        ids = ["row_id", "country", "continent", "report_date", *extra]
+        return unpivot_scores(enriched, self.layout, ids)
+
     @cached_property
     def cells(self) -> DataFrame:
-        """Rated cells: row_id, country, continent, report_date, metric_code, type,
-        metric_order, score_numeric. Lookup duplicates repeat cells."""
-        enriched = enrich(self.clean, self._lookup_side)
-        return unpivot_scores(
-            enriched, self.layout, ["row_id", "country", "continent", "report_date"]
-        )
+        return self.cells_with()
 
     @cached_property
     def rated_metrics(self) -> list:
@@ -197,21 +200,24 @@ class Star:
             )
         )
 
+    def view_with(self, extra: tuple[str, ...] = ()) -> DataFrame:
+        """The view plus ``extra`` columns carried from the sheet rows or cells
+        (for example ``metric_order`` or ``file_time``)."""
+        carried = tuple(c for c in extra if c != "metric_order")
+        facts = self.cells_with(carried).drop("row_id", "continent")
+        joined = facts.join(self._dim_country_side, "country")
+        return joined.select(*VIEW_COLUMNS, *extra)
+
     @cached_property
     def view(self) -> DataFrame:
         """The dashboard view: each fact joined to every dimension row of its
         country (k continents give k * k rows per cell)."""
-        facts = self.cells.select("country", "report_date", "metric_code", "type",
-                                  "metric_order", "score_numeric")
-        joined = facts.join(self._dim_country_side, "country")
-        return joined.select(*VIEW_COLUMNS)
+        return self.view_with()
 
     @cached_property
     def view_with_order(self) -> DataFrame:
         """The view plus ``metric_order`` (the metric's id rank), for tie-breaks."""
-        facts = self.cells.select("country", "report_date", "metric_code", "type",
-                                  "metric_order", "score_numeric")
-        return facts.join(self._dim_country_side, "country").select(*VIEW_COLUMNS, "metric_order")
+        return self.view_with(("metric_order",))
 
     def check_lookup(self, allow_duplicates: bool) -> DataFrame:
         """Duplicate lookup keys; raises unless ``allow_duplicates``."""
