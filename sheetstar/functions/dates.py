@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetstar.functions.text import strip
@@ -46,36 +46,34 @@ MONTH_ABBREVIATIONS = ("jan", "feb", "mar", "apr", "may", "jun",
 MONTH_NAMES = ("january", "february", "march", "april", "may", "june", "july",
                "august", "september", "october", "november", "december")
 
-_N = r"(\d{1,2})"
-_Y = r"(\d{4})"
-_ABBR = r"([A-Za-z]{3})"
-_FULL = r"([A-Za-z]{3,9})"
+# Shape signature of a stripped text: four-digit runs become Y, one- or
+# two-digit runs N, longer digit runs X, and letter runs A; everything else
+# (separators and spaces) is kept. Each accepted format has one signature.
+# Per signature: positions (1-based) of year, month, day, hour, minute and
+# second among the digit runs, 0 for a field the format leaves out, and
+# whether the month is the text's word. "N/N/Y" has a second, day-first
+# reading that is tried when the month-first one is not a real date.
 
 
 @dataclass(frozen=True)
 class _Shape:
-    """How one format is matched: a whole-text regex and its field groups."""
+    signature: str
+    positions: tuple[int, int, int, int, int, int]  # y, M, d, H, m, s
+    month_word: bool
+    formats: tuple[str, ...]  # format names, primary reading first
 
-    regex: str
-    fields: tuple[str, ...]  # per capture group: y, M, d, H, m, s, b (abbr), B (full)
 
-
-# One shape per entry of DATE_FORMATS, in the same order.
 _SHAPES = (
-    _Shape(rf"^{_Y}-{_N}-{_N} {_N}:{_N}:{_N}$", ("y", "M", "d", "H", "m", "s")),
-    _Shape(rf"^{_Y}-{_N}-{_N}T{_N}:{_N}:{_N}$", ("y", "M", "d", "H", "m", "s")),
-    _Shape(rf"^{_Y}-{_N}-{_N}$", ("y", "M", "d")),
-    _Shape(rf"^{_Y}/{_N}/{_N}$", ("y", "M", "d")),
-    _Shape(rf"^{_N}/{_N}/{_Y}$", ("M", "d", "y")),
-    _Shape(rf"^{_N}/{_N}/{_Y}$", ("d", "M", "y")),
-    _Shape(rf"^{_N} {_ABBR} {_Y}$", ("d", "b", "y")),
-    _Shape(rf"^{_N} {_FULL} {_Y}$", ("d", "B", "y")),
-    _Shape(rf"^{_ABBR} {_N}, {_Y}$", ("b", "d", "y")),
-    _Shape(rf"^{_FULL} {_N}, {_Y}$", ("B", "d", "y")),
-    _Shape(rf"^{_ABBR} {_Y}$", ("b", "y")),
-    _Shape(rf"^{_FULL} {_Y}$", ("B", "y")),
-    _Shape(rf"^{_Y}-{_N}$", ("y", "M")),
-    _Shape(rf"^{_Y}$", ("y",)),
+    _Shape("Y-N-N N:N:N", (1, 2, 3, 4, 5, 6), False, ("yyyy-MM-dd HH:mm:ss",)),
+    _Shape("Y-N-NAN:N:N", (1, 2, 3, 4, 5, 6), False, ("yyyy-MM-dd'T'HH:mm:ss",)),
+    _Shape("Y-N-N", (1, 2, 3, 0, 0, 0), False, ("yyyy-M-d",)),
+    _Shape("Y/N/N", (1, 2, 3, 0, 0, 0), False, ("yyyy/M/d",)),
+    _Shape("N/N/Y", (3, 1, 2, 0, 0, 0), False, ("M/d/yyyy", "d/M/yyyy")),
+    _Shape("N A Y", (2, 0, 1, 0, 0, 0), True, ("d MMM yyyy", "d MMMM yyyy")),
+    _Shape("A N, Y", (2, 0, 1, 0, 0, 0), True, ("MMM d, yyyy", "MMMM d, yyyy")),
+    _Shape("A Y", (1, 0, 0, 0, 0, 0), True, ("MMM yyyy", "MMMM yyyy")),
+    _Shape("Y-N", (1, 2, 0, 0, 0, 0), False, ("yyyy-MM",)),
+    _Shape("Y", (1, 0, 0, 0, 0, 0), False, ("yyyy",)),
 )
 
 
@@ -86,53 +84,121 @@ def _month_lookup(names: tuple[str, ...]) -> Column:
     return F.create_map(*pairs)
 
 
-def _parse_with(text: Column, numbers: Column, word: Column, shape: _Shape) -> Column:
-    """The timestamp read by one format, or null.
+def _shape_map(value) -> Column:
+    pairs = []
+    for shape in _SHAPES:
+        pairs += [F.lit(shape.signature), F.lit(value(shape))]
+    return F.create_map(*pairs)
 
-    ``numbers`` holds the text's digit runs in order and ``word`` its first
-    run of letters; once the shape's regex matches, the k-th numeric field
-    of the format is the k-th digit run, so no per-field regex is needed.
-    """
-    parts = {}
-    k = 0
-    for field in shape.fields:
-        if field == "b":
-            parts["M"] = F.try_element_at(_month_lookup(MONTH_ABBREVIATIONS), F.lower(word))
-        elif field == "B":
-            parts["M"] = F.try_element_at(_month_lookup(MONTH_NAMES), F.lower(word))
-        else:
-            k += 1
-            parts[field] = F.try_element_at(numbers, F.lit(k)).cast("int")
-    stamp = F.try_make_timestamp_ntz(
-        parts.get("y"),
-        parts.get("M", F.lit(1)),
-        parts.get("d", F.lit(1)),
-        parts.get("H", F.lit(0)),
-        parts.get("m", F.lit(0)),
-        parts.get("s", F.lit(0)).cast("decimal(16,6)"),
-    )
-    return F.when(text.rlike(shape.regex), stamp)
+
+def _signature(text: Column) -> Column:
+    letters = F.regexp_replace(text, r"[A-Za-z]+", "A")
+    long_runs = F.regexp_replace(letters, r"[0-9]{5,}", "X")
+    years = F.regexp_replace(long_runs, r"(?<![0-9])[0-9]{4}(?![0-9])", "Y")
+    short = F.regexp_replace(years, r"(?<![0-9])[0-9]{1,2}(?![0-9])", "N")
+    return F.regexp_replace(short, r"[0-9]+", "X")
 
 
-def _pieces(col: Column) -> tuple[Column, Column, Column]:
+def _pieces(col: Column) -> dict[str, Column]:
     text = strip(col)
-    return text, F.regexp_extract_all(text, F.lit(r"(\d+)"), 1), F.regexp_extract(text, r"[A-Za-z]+", 0)
+    return {
+        "_date_signature": _signature(text),
+        "_date_numbers": F.regexp_extract_all(text, F.lit(r"([0-9]+)"), 1),
+        "_date_word": F.regexp_extract(text, r"[A-Za-z]+", 0),
+    }
+
+
+def _readings(signature: Column, numbers: Column, word: Column) -> tuple[Column, Column, Column]:
+    """(primary reading, alternative reading, month-from-word kind) of one text."""
+    def field(index: int) -> Column:
+        position = F.try_element_at(_shape_map(lambda s: s.positions[index]), signature)
+        return F.when(position > 0, F.try_element_at(numbers, position).cast("int"))
+
+    year, month, day, hour, minute, second = (field(i) for i in range(6))
+    lowered = F.lower(word)
+    abbreviated = F.when(F.length(word) == 3, F.try_element_at(_month_lookup(MONTH_ABBREVIATIONS), lowered))
+    full = F.try_element_at(_month_lookup(MONTH_NAMES), lowered)
+    by_word = F.try_element_at(_shape_map(lambda s: s.month_word), signature)
+    iso = signature == F.lit("Y-N-NAN:N:N")
+    word_ok = F.when(iso, word == F.lit("T")).otherwise(F.lit(True))
+
+    def stamp(m: Column, d: Column) -> Column:
+        return F.when(word_ok, F.try_make_timestamp_ntz(
+            year,
+            F.coalesce(m, F.lit(1)),
+            F.coalesce(d, F.lit(1)),
+            F.coalesce(hour, F.lit(0)),
+            F.coalesce(minute, F.lit(0)),
+            F.coalesce(second, F.lit(0)).cast("decimal(16,6)"),
+        ))
+
+    word_month = F.coalesce(abbreviated, full)
+    primary = F.when(by_word, stamp(word_month, day)).otherwise(stamp(month, day))
+    swapped = signature == F.lit("N/N/Y")
+    alternative = F.when(swapped, stamp(day, month))
+    kind = F.when(by_word & abbreviated.isNotNull(), F.lit(0)).when(by_word, F.lit(1))
+    return primary, alternative, kind
+
+
+def _staged(df: DataFrame, source: str) -> DataFrame:
+    return df.withColumns(_pieces(F.col(f"`{source}`")))
+
+
+def _staged_readings() -> tuple[Column, Column, Column]:
+    return _readings(F.col("_date_signature"), F.col("_date_numbers"), F.col("_date_word"))
+
+
+_STAGE_COLUMNS = ("_date_signature", "_date_numbers", "_date_word")
+
+
+def _behind_generate(staged: DataFrame, out: str, value: Column) -> DataFrame:
+    """Add ``value`` as ``out`` through a one-row ``explode``.
+
+    A filter on ``out`` would otherwise be pushed below the staging
+    projection with every staged piece inlined into it many times over,
+    producing code too large to compile. Predicates on a generator's
+    output stay above the Generate node.
+    """
+    others = [F.col(f"`{c}`") for c in staged.columns if c not in _STAGE_COLUMNS]
+    return staged.select(*others, F.explode(F.array(value)).alias(out))
 
 
 def parse_report_date(col: Column) -> Column:
-    """Parse free text into ``timestamp_ntz``; null, junk and impossible dates give null."""
-    text, numbers, word = _pieces(col)
-    return F.coalesce(*[_parse_with(text, numbers, word, shape) for shape in _SHAPES])
+    """Parse free text into ``timestamp_ntz``; null, junk and impossible dates give null.
+
+    A self-contained column expression; on large tables prefer
+    ``with_report_date``, which computes the shared pieces once per row.
+    """
+    pieces = _pieces(col)
+    primary, alternative, _ = _readings(
+        pieces["_date_signature"], pieces["_date_numbers"], pieces["_date_word"]
+    )
+    return F.coalesce(primary, alternative)
 
 
-def report_date_format(col: Column) -> Column:
-    """Name of the first format in DATE_FORMATS that reads the text.
+def with_report_date(df: DataFrame, source: str, out: str = "report_date") -> DataFrame:
+    """Add ``out``, the parsed ``source`` column.
 
-    ``'null'`` for a null cell and ``'unparsed'`` when no format reads it.
+    The signature, digit runs and word are computed once per row in their
+    own projection, and the date is then read with a few map lookups and at
+    most two ``try_make_timestamp_ntz`` calls.
     """
-    text, numbers, word = _pieces(col)
-    named = [
-        F.when(_parse_with(text, numbers, word, shape).isNotNull(), F.lit(name))
-        for name, shape in zip(DATE_FORMATS, _SHAPES)
-    ]
-    return F.when(col.isNull(), F.lit("null")).otherwise(F.coalesce(*named, F.lit("unparsed")))
+    primary, alternative, _ = _staged_readings()
+    return _behind_generate(_staged(df, source), out, F.coalesce(primary, alternative))
+
+
+def with_report_date_format(df: DataFrame, source: str, out: str = "format") -> DataFrame:
+    """Add ``out``: the first format of DATE_FORMATS that reads ``source``,
+    ``'null'`` for a null cell and ``'unparsed'`` when none reads it."""
+    primary, alternative, kind = _staged_readings()
+    signature = F.col("_date_signature")
+    first_name = F.try_element_at(_shape_map(lambda s: s.formats[0]), signature)
+    second_name = F.try_element_at(_shape_map(lambda s: s.formats[-1]), signature)
+    name = (
+        F.when(primary.isNotNull() & (kind == 1), second_name)
+        .when(primary.isNotNull(), first_name)
+        .when(alternative.isNotNull(), second_name)
+        .otherwise(F.lit("unparsed"))
+    )
+    fmt = F.when(F.col(f"`{source}`").isNull(), F.lit("null")).otherwise(name)
+    return _behind_generate(_staged(df, source), out, fmt)

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SCORE = F.col("score_numeric")
+def _score() -> Column:
+    return F.col("score_numeric")
 
 
 def _share(numerator: Column, denominator: Column) -> Column:
@@ -22,7 +23,7 @@ def _share(numerator: Column, denominator: Column) -> Column:
 
 def avg_score_by_country(view: DataFrame) -> DataFrame:
     """country, score_moyen: the mean score per country, both families pooled."""
-    return view.groupBy("country").agg(F.avg(SCORE).alias("score_moyen"))
+    return view.groupBy("country").agg(F.avg(_score()).alias("score_moyen"))
 
 
 def top_countries(view: DataFrame, k: int = 5, agg: str = "max") -> DataFrame:
@@ -30,7 +31,7 @@ def top_countries(view: DataFrame, k: int = 5, agg: str = "max") -> DataFrame:
 
     Ties are broken by country name in binary order; position runs from 1.
     """
-    measure = {"max": F.max(SCORE), "avg": F.avg(SCORE)}[agg]
+    measure = {"max": F.max(_score()), "avg": F.avg(_score())}[agg]
     name = {"max": "max_score", "avg": "avg_score"}[agg]
     order = [F.col(name).desc(), F.col("country").asc()]
     best = view.groupBy("country").agg(measure.alias(name)).orderBy(*order).limit(k)
@@ -44,14 +45,14 @@ def avg_score_for_type(view: DataFrame, type_: str = "TC") -> DataFrame:
     """One row: type, avg_score and n_facts over the view rows of one family."""
     rows = view.filter(F.col("type") == F.lit(type_))
     return rows.agg(
-        F.avg(SCORE).alias("avg_score"), F.count(F.lit(1)).alias("n_facts")
+        F.avg(_score()).alias("avg_score"), F.count(F.lit(1)).alias("n_facts")
     ).select(F.lit(type_).alias("type"), "avg_score", "n_facts")
 
 
 def avg_score_by_continent(view: DataFrame) -> DataFrame:
     """continent (null is one group), avg_score, n_facts, n_countries."""
     return view.groupBy("continent").agg(
-        F.avg(SCORE).alias("avg_score"),
+        F.avg(_score()).alias("avg_score"),
         F.count(F.lit(1)).alias("n_facts"),
         F.count_distinct("country").alias("n_countries"),
     )
@@ -60,7 +61,7 @@ def avg_score_by_continent(view: DataFrame) -> DataFrame:
 def avg_score_by_metric(view: DataFrame) -> DataFrame:
     """metric_code, type, avg_score, n_facts, n_countries."""
     return view.groupBy("metric_code", "type").agg(
-        F.avg(SCORE).alias("avg_score"),
+        F.avg(_score()).alias("avg_score"),
         F.count(F.lit(1)).alias("n_facts"),
         F.count_distinct("country").alias("n_countries"),
     )
@@ -78,14 +79,14 @@ def rating_distribution_by_metric(view: DataFrame) -> DataFrame:
 def country_type_scores(view: DataFrame) -> DataFrame:
     """country, tc_avg, eff_avg (null without rows of that family), n_report_dates."""
     return view.groupBy("country").agg(
-        F.avg(F.when(F.col("type") == "TC", SCORE)).alias("tc_avg"),
-        F.avg(F.when(F.col("type") == "EFF", SCORE)).alias("eff_avg"),
+        F.avg(F.when(F.col("type") == "TC", _score())).alias("tc_avg"),
+        F.avg(F.when(F.col("type") == "EFF", _score())).alias("eff_avg"),
         F.count_distinct("report_date").alias("n_report_dates"),
     )
 
 
 def _continent_country_avg(view: DataFrame) -> DataFrame:
-    return view.groupBy("continent", "country").agg(F.avg(SCORE).alias("avg_score"))
+    return view.groupBy("continent", "country").agg(F.avg(_score()).alias("avg_score"))
 
 
 def continent_country_rank(view: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ def score_rollup_continent_type(view: DataFrame) -> DataFrame:
     ``level`` names the set; rolled-up columns are null.
     """
     cube = view.cube("continent", "type").agg(
-        F.avg(SCORE).alias("avg_score"),
+        F.avg(_score()).alias("avg_score"),
         F.count(F.lit(1)).alias("n_facts"),
         F.grouping_id().alias("_gid"),
     )
@@ -126,7 +127,7 @@ def score_rollup_continent_type(view: DataFrame) -> DataFrame:
 
 def _per_country_date(view: DataFrame) -> DataFrame:
     return view.groupBy("country", "report_date").agg(
-        F.sum(SCORE).alias("_sum"), F.count(F.lit(1)).alias("_n")
+        F.sum(_score()).alias("_sum"), F.count(F.lit(1)).alias("_n")
     )
 
 
@@ -146,7 +147,7 @@ def country_latest_report(view: DataFrame) -> DataFrame:
 def score_change_between_reports(view: DataFrame) -> DataFrame:
     """Per country, metric and report date: score, previous date and score, change."""
     scores = view.groupBy("country", "metric_code", "report_date").agg(
-        F.avg(SCORE).alias("score")
+        F.avg(_score()).alias("score")
     )
     window = Window.partitionBy("country", "metric_code").orderBy("report_date")
     return (
@@ -176,7 +177,7 @@ def running_average_by_country(view: DataFrame) -> DataFrame:
 def yearly_average_by_type(view: DataFrame) -> DataFrame:
     """year, type, avg_score, n_facts, n_countries."""
     return view.groupBy(F.year("report_date").alias("year"), "type").agg(
-        F.avg(SCORE).alias("avg_score"),
+        F.avg(_score()).alias("avg_score"),
         F.count(F.lit(1)).alias("n_facts"),
         F.count_distinct("country").alias("n_countries"),
     )
@@ -195,7 +196,7 @@ def compliance_share_by_country(view: DataFrame) -> DataFrame:
     """Per country: TC and EFF row counts and the share scoring 3 or more."""
     is_tc = F.col("type") == "TC"
     is_eff = F.col("type") == "EFF"
-    high = SCORE >= 3
+    high = _score() >= 3
     counts = view.groupBy("country").agg(
         F.count_if(is_tc).alias("tc_facts"),
         F.count_if(is_tc & high).alias("_tc_high"),
@@ -217,7 +218,7 @@ def weakest_metrics_per_country(view_with_order: DataFrame, k: int = 3) -> DataF
     Needs the view with ``metric_order``, the rank that is also the metric id.
     """
     scores = view_with_order.groupBy("country", "metric_code", "metric_order").agg(
-        F.avg(SCORE).alias("avg_score")
+        F.avg(_score()).alias("avg_score")
     )
     window = Window.partitionBy("country").orderBy(
         F.col("avg_score").asc(), F.col("metric_order").asc()
@@ -272,7 +273,7 @@ def approx_score_quantiles_by_metric(view: DataFrame, accuracy: int = 10_000) ->
     ``percentile_approx`` returns an observed value whose rank error is at
     most n / accuracy, and merges its sketches map-side.
     """
-    q = F.percentile_approx(SCORE, [0.25, 0.5, 0.75], accuracy)
+    q = F.percentile_approx(_score(), [0.25, 0.5, 0.75], accuracy)
     return view.groupBy("metric_code").agg(
         F.count(F.lit(1)).alias("n_facts"), q.alias("_q")
     ).select(

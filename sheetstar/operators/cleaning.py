@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetstar.functions.dates import parse_report_date
+from sheetstar.functions.dates import with_report_date
 from sheetstar.functions.text import normalize_key
 from sheetstar.operators.headers import SheetLayout
 
@@ -41,15 +41,12 @@ def with_country_and_date(sheet: DataFrame, layout: SheetLayout) -> DataFrame:
     """
     layout.require_star_inputs()
     out = sheet
+    source = layout.date
     if layout.date == "report_date":
         out = out.withColumnRenamed("report_date", "report_date_raw")
-        date_col = F.col("report_date_raw")
-    else:
-        date_col = F.col(f"`{layout.date}`")
-    return out.withColumns({
-        "country": normalize_key(F.col(f"`{layout.key}`")),
-        "report_date": parse_report_date(date_col),
-    })
+        source = "report_date_raw"
+    out = out.withColumn("country", normalize_key(F.col(f"`{layout.key}`")))
+    return with_report_date(out, source, "report_date")
 
 
 def clean_sheet(sheet: DataFrame, layout: SheetLayout) -> DataFrame:
@@ -71,13 +68,13 @@ def quarantine(sheet: DataFrame, layout: SheetLayout) -> DataFrame:
     ``bad_date`` (report date null or unreadable).
     """
     layout.require_star_inputs()
-    date_col = F.col(f"`{layout.date}`")
+    dated = with_report_date(sheet, layout.date, "_parsed_date")
     reason = (
         F.when(~any_cell_filled(layout), F.lit("blank"))
         .when(F.col(f"`{layout.key}`").isNull(), F.lit("null_key"))
-        .when(parse_report_date(date_col).isNull(), F.lit("bad_date"))
+        .when(F.col("_parsed_date").isNull(), F.lit("bad_date"))
     )
     return (
-        sheet.select("row_id", "source_file", reason.alias("reason"))
+        dated.select("row_id", "source_file", reason.alias("reason"))
         .filter(F.col("reason").isNotNull())
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetstar.functions.dates import parse_report_date, report_date_format
+from sheetstar.functions.dates import with_report_date, with_report_date_format
 from sheetstar.functions.text import normalize_key
 from sheetstar.operators.cleaning import any_cell_filled, clean_sheet
 from sheetstar.operators.headers import SheetLayout, lookup_layout
@@ -30,15 +30,15 @@ def snapshot_day(source_file: Column) -> Column:
 def report_dates(sheet: DataFrame, layout: SheetLayout) -> DataFrame:
     """row_id, raw report-date cell and its parsed timestamp, for every row."""
     layout.require_star_inputs()
-    raw = F.col(f"`{layout.date}`")
-    return sheet.select("row_id", raw.alias("raw"), parse_report_date(raw).alias("report_date"))
+    rows = sheet.select("row_id", F.col(f"`{layout.date}`").alias("raw"))
+    return with_report_date(rows, "raw", "report_date")
 
 
 def date_format_profile(sheet: DataFrame, layout: SheetLayout) -> DataFrame:
     """format (as written in the format list, 'null' or 'unparsed'), n_rows."""
     layout.require_star_inputs()
-    fmt = report_date_format(F.col(f"`{layout.date}`"))
-    return sheet.groupBy(fmt.alias("format")).agg(F.count(F.lit(1)).alias("n_rows"))
+    cells = with_report_date_format(sheet.select(F.col(f"`{layout.date}`").alias("raw")), "raw")
+    return cells.groupBy("format").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def unmapped_rating_values(sheet: DataFrame, layout: SheetLayout) -> DataFrame:

@@ -31,25 +31,27 @@ def score_wide(clean: DataFrame, layout: SheetLayout) -> DataFrame:
 def unpivot_cells(rows: DataFrame, layout: SheetLayout, ids: list[str]) -> DataFrame:
     """One row per input row and metric column, with the raw cell text.
 
-    A single ``unpivot`` (one Expand over one scan) emits every cell; the
-    metric's code, type and id rank (``metric_order``: TC columns in sheet
-    order, then EFF columns) come from literal maps keyed by the stored
-    column name, so no join is needed.
+    A single ``unpivot`` (one Expand over one scan) emits every cell. Each
+    metric column is renamed to its id rank (``metric_order``: TC columns in
+    sheet order, then EFF columns), so the unpivot's name column is the rank
+    itself and the code and type are read by position from literal arrays;
+    the plan stays narrow enough for whole-stage code generation.
     """
     ordered = layout.ordered_metrics
-    code_pairs, type_pairs, order_pairs = [], [], []
-    for rank, m in enumerate(ordered, start=1):
-        code_pairs += [F.lit(m.column), F.lit(m.code)]
-        type_pairs += [F.lit(m.column), F.lit(m.type)]
-        order_pairs += [F.lit(m.column), F.lit(rank)]
-    cells = rows.select(*ids, *[F.col(f"`{m.column}`").cast("string") for m in layout.metrics])
-    long = cells.unpivot(ids, [m.column for m in layout.metrics], "_metric_column", "raw")
-    column = F.col("_metric_column")
+    rank = {m.column: i for i, m in enumerate(ordered, start=1)}
+    renamed = rows.select(*ids, *[
+        F.col(f"`{m.column}`").cast("string").alias(f"m{rank[m.column]}") for m in layout.metrics
+    ])
+    values = [f"m{rank[m.column]}" for m in layout.metrics]
+    long = renamed.unpivot(ids, values, "_metric", "raw")
+    order = F.substring(F.col("_metric"), 2, 10).cast("int")
+    codes = F.array(*[F.lit(m.code) for m in ordered])
+    types = F.array(*[F.lit(m.type) for m in ordered])
     return long.select(
         *ids,
-        F.element_at(F.create_map(*code_pairs), column).alias("metric_code"),
-        F.element_at(F.create_map(*type_pairs), column).alias("type"),
-        F.element_at(F.create_map(*order_pairs), column).alias("metric_order"),
+        F.element_at(codes, order).alias("metric_code"),
+        F.element_at(types, order).alias("type"),
+        order.alias("metric_order"),
         "raw",
     )
 

@@ -13,19 +13,23 @@ from pyspark.sql import functions as F
 
 from sheetstar.operators import questions as Q
 from sheetstar.operators.sequence import last_valid_before, previous_row
-from sheetstar.session import read_table, scratch_path
+from sheetstar.session import read_spread, read_table, scratch_path
 
 DEFAULT_MODEL = "sql-generator"
 
 
 def requests_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request log with one row per request_id (logged copies are identical)."""
-    return read_table(spark, data_dir, "question_requests").dropDuplicates(["request_id"])
+    return read_spread(spark, data_dir, "question_requests", "request_id").dropDuplicates(
+        ["request_id"]
+    )
 
 
 def replies_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recorded replies with one row per request_id (copies are identical)."""
-    return read_table(spark, data_dir, "model_replies").dropDuplicates(["request_id"])
+    return read_spread(spark, data_dir, "model_replies", "request_id").dropDuplicates(
+        ["request_id"]
+    )
 
 
 def extracted(spark: SparkSession, data_dir: str) -> DataFrame:

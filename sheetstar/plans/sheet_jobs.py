@@ -14,11 +14,11 @@ from sheetstar.operators.headers import header_roles, sheet_layout
 from sheetstar.operators.scoring import ratings_long as long_ratings
 from sheetstar.operators.star import build_star, duplicate_lookup_keys, small_side
 from sheetstar.plans.star_jobs import load_star
-from sheetstar.session import read_table
+from sheetstar.session import read_spread, read_table
 
 
 def _sheet(spark: SparkSession, data_dir: str):
-    sheet = read_table(spark, data_dir, "rating_rows")
+    sheet = read_spread(spark, data_dir, "rating_rows", "row_id")
     return sheet, sheet_layout(sheet)
 
 

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sheetstar.operators import analytics
 from sheetstar.operators.star import Star, build_star
-from sheetstar.session import read_table, shared_dir
+from sheetstar.session import read_spread, read_table, shared_dir
 
 
 def load_star(spark: SparkSession, data_dir: str) -> Star:
     """The star over the stored sheet rows and continent lookup."""
     shared_dir(spark)  # checkpoints of the country dimension go to the shared folder
-    sheet = read_table(spark, data_dir, "rating_rows")
+    sheet = read_spread(spark, data_dir, "rating_rows", "row_id")
     lookup = read_table(spark, data_dir, "continent_lookup")
     return build_star(sheet, lookup)
 

@@ -12,6 +12,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_scan(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has cores.
+
+    Large inputs already come in many splits and are returned unchanged, so
+    no shuffle is added at scale. A small file with a single row group would
+    otherwise run every later step in one task; it is hash-partitioned on
+    ``key`` (or round-robin) across the default parallelism instead.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key) if key else df.repartition(cores)
+
+
+def read_spread(spark: SparkSession, data_dir: str, name: str, key: str | None = None) -> DataFrame:
+    """read_table followed by spread_scan."""
+    return spread_scan(read_table(spark, data_dir, name), key)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
