@@ -133,7 +133,9 @@ def _readings(signature: Column, numbers: Column, word: Column) -> tuple[Column,
         ))
 
     word_month = F.coalesce(abbreviated, full)
-    primary = F.when(by_word, stamp(word_month, day)).otherwise(stamp(month, day))
+    primary = F.when(by_word, F.when(word_month.isNotNull(), stamp(word_month, day))).otherwise(
+        stamp(month, day)
+    )
     swapped = signature == F.lit("N/N/Y")
     alternative = F.when(swapped, stamp(day, month))
     kind = F.when(by_word & abbreviated.isNotNull(), F.lit(0)).when(by_word, F.lit(1))
