@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sheetstar.functions.dates import with_report_date, with_report_date_format
 from sheetstar.functions.text import normalize_key
 from sheetstar.operators.cleaning import any_cell_filled, clean_sheet
-from sheetstar.operators.headers import SheetLayout, lookup_layout
+from sheetstar.operators.headers import SheetLayout, lookup_layout, sheet_layout
 from sheetstar.operators.scoring import scored_cells
 from sheetstar.operators.star import Star, small_side
 
@@ -201,12 +201,15 @@ def dashboard_as_of_days(star: Star, sheet: DataFrame) -> DataFrame:
     day_array = F.array(*[F.lit(d) for d in days])
     n_days = len(days)
     landed = F.to_date(F.col("file_time"))
-    first_day = F.size(F.filter(day_array, lambda d: d < landed)) + 1  # 1-based
-    view = star.view_with(("file_time",))
+    # Index (from 1) of the first snapshot day that sees the row, computed
+    # once per sheet row before the cells are unpivoted.
+    first_day = F.size(F.filter(day_array, lambda d: d < landed)) + 1
+    sheet_with_day = star.sheet.withColumn("_day_idx", first_day)
+    dated = Star(sheet_with_day, star.lookup, sheet_layout(sheet_with_day), star.max_broadcast_rows)
+    view = dated.view_with(("_day_idx",))
     sums = (
-        view.select("country", "score_numeric", first_day.alias("day_idx"))
-        .filter(F.col("day_idx") <= n_days)
-        .groupBy("country", "day_idx")
+        view.filter(F.col("_day_idx") <= n_days)
+        .groupBy("country", F.col("_day_idx").alias("day_idx"))
         .agg(F.sum("score_numeric").alias("_s"), F.count(F.lit(1)).alias("_n"))
     )
     per_country = Window.partitionBy("country").orderBy("day_idx")

@@ -115,8 +115,9 @@ SELECT s.row_id, s.raw, CAST(f.ts AS TIMESTAMP) AS report_date, f.i AS format_in
 FROM src s LEFT JOIN firsts f USING (row_id)
 """
 
-# The dashboard view of a full refresh, restated from the rules.
-DASHBOARD_VIEW_ROWS_SQL = rf"""
+# The dashboard view of a full refresh, restated from the rules; the
+# {carried} slots pass extra sheet columns (such as file_time) through.
+_VIEW_TEMPLATE = rf"""
 WITH dates AS ({REPORT_DATES_SQL}),
 clean AS (
   SELECT r.*, lower(regexp_replace(r.jurisdiction, '^{_WS}+|{_WS}+$', '', 'g')) AS country,
@@ -138,11 +139,11 @@ dim_country AS (
   FROM enriched e JOIN firsts f USING (country)
 ),
 cells AS (
-  UNPIVOT (SELECT row_id, country, continent, parsed_date, COLUMNS('^(r[0-9]+|io[0-9]+)$') FROM enriched)
+  UNPIVOT (SELECT row_id, country, continent, parsed_date{{carried}}, COLUMNS('^(r[0-9]+|io[0-9]+)$') FROM enriched)
   ON COLUMNS('^(r[0-9]+|io[0-9]+)$') INTO NAME col VALUE cell
 ),
 scored AS (
-  SELECT country, continent, parsed_date AS report_date, col,
+  SELECT country, continent, parsed_date AS report_date{{carried}}, col,
          CASE WHEN col LIKE 'r%' AND col NOT LIKE 'io%' THEN 'TC' ELSE 'EFF' END AS type,
          CASE WHEN col LIKE 'io%' THEN upper(col) ELSE 'R.' || substr(col, 2) END AS metric_code,
          CASE WHEN col LIKE 'io%' THEN 1000 + CAST(substr(col, 3) AS INT)
@@ -162,16 +163,37 @@ dim_metric AS (
   FROM rated GROUP BY metric_code, type
 ),
 fact AS (
-  SELECT dc.country_id, dm.metric_id, r.report_date, r.score_numeric
+  SELECT dc.country_id, dm.metric_id, r.report_date, r.score_numeric{{carried_r}}
   FROM rated r
   LEFT JOIN dim_country dc ON r.country = dc.country AND r.continent IS NOT DISTINCT FROM dc.continent
   LEFT JOIN dim_metric dm ON r.metric_code = dm.metric_code AND r.type = dm.type
 )
-SELECT f.country_id, dc.country, dc.continent, f.report_date, dm.metric_code, dm.type, f.score_numeric
+SELECT f.country_id, dc.country, dc.continent, f.report_date, dm.metric_code, dm.type, f.score_numeric{{carried_f}}
 FROM fact f JOIN dim_country dc ON f.country_id = dc.country_id
 JOIN dim_metric dm ON f.metric_id = dm.metric_id
 """
 
+DASHBOARD_VIEW_ROWS_SQL = (
+    _VIEW_TEMPLATE.replace("{carried}", "").replace("{carried_r}", "").replace("{carried_f}", "")
+)
+_VIEW_WITH_FILE_TIME = (
+    _VIEW_TEMPLATE.replace("{carried}", ", file_time")
+    .replace("{carried_r}", ", r.file_time")
+    .replace("{carried_f}", ", f.file_time")
+)
+
+# Per snapshot day: the average per country over view rows of files landed before the next day.
+DASHBOARD_AS_OF_DAYS_SQL = f"""
+WITH v AS ({_VIEW_WITH_FILE_TIME}),
+days AS (
+  SELECT DISTINCT CAST(regexp_extract(source_file, 'dt=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) AS DATE) AS snapshot_day
+  FROM rating_rows WHERE regexp_matches(source_file, 'dt=[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+)
+SELECT d.snapshot_day, v.country, avg(v.score_numeric) AS score_moyen
+FROM days d JOIN v ON v.file_time < d.snapshot_day + INTERVAL 1 DAY
+GROUP BY d.snapshot_day, v.country
+"""
+
 _VIEW = f"WITH v AS ({DASHBOARD_VIEW_ROWS_SQL})\n"
 
 AVG_SCORE_BY_COUNTRY_SQL = _VIEW + """
