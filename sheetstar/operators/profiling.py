@@ -130,12 +130,15 @@ def report_latest_copies(clean: DataFrame) -> DataFrame:
 def report_revisions(clean: DataFrame, layout: SheetLayout) -> DataFrame:
     """Report metrics whose copies disagree: n_distinct_scores and latest_score.
 
-    A metric has at most five score values (0 to 4), so the set of scores
-    per group is bounded and merges map-side.
+    Scores take the five values 0 to 4, so the set of scores seen is kept as
+    a five-bit mask (``bit_or`` of ``1 << score``): a fixed-size aggregate
+    that merges map-side, whose bit count is the exact number of distinct
+    scores.
     """
     cells = scored_cells(clean, layout, ["country", "report_date", "file_time", "row_id"])
+    bit = F.expr("shiftleft(1, CAST(score_numeric AS INT))")
     per_metric = cells.groupBy("country", "report_date", "metric_code").agg(
-        F.size(F.collect_set("score_numeric")).cast("long").alias("n_distinct_scores"),
+        F.bit_count(F.bit_or(bit)).cast("long").alias("n_distinct_scores"),
         F.max_by("score_numeric", F.struct("file_time", "row_id")).alias("latest_score"),
     )
     return per_metric.filter(F.col("n_distinct_scores") >= 2)
