@@ -78,3 +78,8 @@ def quarantine(sheet: DataFrame, layout: SheetLayout) -> DataFrame:
         dated.select("row_id", "source_file", reason.alias("reason"))
         .filter(F.col("reason").isNotNull())
     )
+
+
+def filter_valid_dates(df: DataFrame, date_col: str = "report_date") -> DataFrame:
+    """Keep rows whose parsed date is not null."""
+    return df.filter(F.col(date_col).isNotNull())

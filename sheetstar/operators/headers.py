@@ -168,3 +168,26 @@ def header_roles(spark: SparkSession, sheet: DataFrame, lookup: DataFrame) -> Da
             role = "other"
         rows.append(("lookup", position, header, norm, role, None))
     return spark.createDataFrame(rows, _HEADER_SCHEMA)
+
+
+def normalize_headers(df: DataFrame, collapse: bool = True) -> DataFrame:
+    """``df`` with normalised column names: sheet rules when ``collapse``
+    (newlines and double spaces too), lookup rules otherwise.
+
+    Raises SheetLayoutError when two names collide afterwards.
+    """
+    rule = normalize_sheet_header if collapse else normalize_lookup_header
+    names = [rule(c) for c in df.columns]
+    if len(set(names)) != len(names):
+        raise SheetLayoutError(f"normalised headers collide: {names}")
+    return df.toDF(*names)
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str] | None = None,
+                   first: str | None = None) -> DataFrame:
+    """Rename the first column to ``first`` and others by ``mapping``; absent names are ignored."""
+    names = list(df.columns)
+    if first is not None and names:
+        names[0] = first
+    mapping = mapping or {}
+    return df.toDF(*[mapping.get(n, n) for n in names])

@@ -88,3 +88,8 @@ def ratings_long(clean: DataFrame, layout: SheetLayout) -> DataFrame:
 def union_by_name(frames: list[DataFrame]) -> DataFrame:
     """Bag union aligned by column name; a column missing from a source is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def filter_scored(df: DataFrame, score_col: str = "score_numeric") -> DataFrame:
+    """Keep real ratings: scores that are not null and above 0."""
+    return df.filter(F.col(score_col) > 0)

@@ -103,3 +103,14 @@ def test_missing_columns_fail_clearly(spark):
     clash = spark.createDataFrame([], "`a` string, ` A` string, row_id bigint")
     with pytest.raises(SheetLayoutError):
         sheet_layout(clash)
+
+
+def test_header_helpers(spark):
+    from sheetstar.operators.headers import normalize_headers, rename_columns
+
+    df = spark.createDataFrame([], "` Report\nDate` string, `A   B` string, `Pays` string")
+    assert normalize_headers(df).columns == ["report date", "a  b", "pays"]
+    assert normalize_headers(df, collapse=False).columns == ["report\ndate", "a   b", "pays"]
+    assert rename_columns(df, {"Pays": "country", "missing": "x"}, first="key").columns == [
+        "key", "A   B", "country"
+    ]
