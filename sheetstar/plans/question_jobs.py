@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sheetstar.operators import questions as Q
 from sheetstar.operators.sequence import last_valid_before, previous_row
-from sheetstar.session import read_spread, read_table, scratch_path
+from sheetstar.session import read_spread, read_table, scratch_path, shared_dir
 
 DEFAULT_MODEL = "sql-generator"
 
@@ -50,6 +50,7 @@ def replayed_calls(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODE
     The checkpoint stores the calls in the shared folder, so a recomputation
     of anything downstream reads them instead of calling the client again.
     """
+    shared_dir(spark)
     requests = Q.build_sql_requests(Q.accepted(extracted(spark, data_dir)), model)
     with_recordings = Q.attach_recordings(requests, read_table(spark, data_dir, "model_replies"))
     calls = Q.complete_requests(with_recordings, Q.RecordedReplyClient)
