@@ -221,8 +221,14 @@ def answer_leftover_markup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_questions_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and distinct questions per day.
+
+    The distinct count is exact: (day, question) pairs collapse map-side
+    because questions repeat heavily, while HyperLogLog estimates miss a 5%
+    bound on days with only a handful of questions.
+    """
     questions = Q.accepted(extracted(spark, data_dir))
     return questions.groupBy(F.to_date("received_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_requests"),
-        F.approx_count_distinct("normalized", 0.01).alias("n_distinct_questions"),
+        F.count_distinct("normalized").alias("n_distinct_questions"),
     )
