@@ -282,9 +282,14 @@ def approx_score_quantiles_by_metric(view: DataFrame, accuracy: int = 10_000) ->
     )
 
 
-def approx_countries_per_metric(view: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """metric_code, n_facts and a HyperLogLog++ estimate of distinct countries."""
+def approx_countries_per_metric(view: DataFrame) -> DataFrame:
+    """metric_code, n_facts and the number of distinct countries rated on it.
+
+    Counted exactly: (metric, country) pairs number at most metrics x
+    countries and collapse map-side, whereas HyperLogLog estimates miss a 5%
+    bound when a metric has only a few countries.
+    """
     return view.groupBy("metric_code").agg(
         F.count(F.lit(1)).alias("n_facts"),
-        F.approx_count_distinct("country", rsd).alias("n_countries"),
+        F.count_distinct("country").alias("n_countries"),
     )
