@@ -15,27 +15,30 @@ which all but the earliest occurrence are removed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetstar.llm.tables import free_name, written
 
 SPAN = 100
-GRAM = 16
+# Long enough to be repeated by chance only rarely, in a corpus of any size.
+GRAM = 32
 # Anchors that a string can have: GRAM-byte pieces in it.
 PLACES = SPAN - GRAM + 1
 WIDTH = PLACES - 1 + SPAN
 # Bytes of text whose anchors are looked for at once.
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 # Pieces of text that are ordered at once, unless one anchor has more.
 ROWS = 50_000
-# 64-bit words of the bitmap of repeated anchors, 8 MB at any scale. When it
-# fills up, more pieces are gathered in vain; none is missed.
-BITMAP_WORDS = 1 << 20
+# 64-bit words of the bitmaps that describe anchors, 4 MB each at any scale.
+# When they fill up, more text is gathered in vain; none is missed.
+BITMAP_WORDS = 1 << 19
 
 # (hash of the anchor, first and last string that has it, place of the anchor)
 Anchors = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
@@ -50,7 +53,7 @@ def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def find_anchors(text: np.ndarray, valid: np.ndarray) -> Anchors:
     """Runs of strings with a common anchor; ``valid`` tells the places at which a string begins."""
     h = text.astype(np.uint64)
-    for ahead in (1, 2, 4, 8):
+    for ahead in (1, 2, 4, 8, 16):
         h = _mixed(h[:-ahead], h[ahead:])
     least = h
     for ahead in (1, 2, 4, 8, 16, 32, PLACES - 64):
@@ -61,9 +64,9 @@ def find_anchors(text: np.ndarray, valid: np.ndarray) -> Anchors:
     bounds = np.flatnonzero(new | ~valid)
     after = np.append(bounds, len(least))[np.searchsorted(bounds, first, side="right")]
     at = np.empty(len(first), np.int64)
-    for i in range(0, len(first), ROWS):
-        part = first[i:i + ROWS]
-        at[i:i + ROWS] = part + (h[part[:, None] + np.arange(PLACES)] == least[part, None]).argmax(axis=1)
+    for i in range(0, len(first), 4096):
+        part = first[i:i + 4096]
+        at[i:i + 4096] = part + (h[part[:, None] + np.arange(PLACES)] == least[part, None]).argmax(axis=1)
     return least[first], first, after - 1, at
 
 
@@ -101,65 +104,105 @@ def _bytes_of(batch: pa.RecordBatch) -> list[bytes]:
 
 
 def _count_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per anchor of a batch: its number, and the smallest and largest hash of the pieces around it."""
     for batch in batches:
-        found = [find_anchors(np.frombuffer(text, np.uint8), valid)[0] for text, valid, _ in _chunks(_bytes_of(batch))]
+        found, hashes = [], []
+        for text, valid, _ in _chunks(_bytes_of(batch)):
+            anchors, first, last, _ = find_anchors(np.frombuffer(text, np.uint8), valid)
+            found.append(anchors)
+            hashes += [xxhash.xxh3_64_intdigest(text[i:j]) >> 1
+                       for i, j in zip(first.tolist(), (last + SPAN).tolist(), strict=True)]
         if found:
-            anchors, n = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.record_batch([pa.array(anchors.view(np.int64)), pa.array(n)], ["anchor", "n"])
-
-
-def repeated_anchors(texts: DataFrame) -> np.ndarray:
-    """A bitmap of the anchors that the corpus has more than once."""
-    counts = texts.select("text").mapInArrow(_count_anchors, "anchor long, n long")
-    often = counts.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
+            anchors, pieces = np.concatenate(found), np.array(hashes, np.int64)
+            order = np.argsort(anchors)
+            anchors, pieces = anchors[order], pieces[order]
+            starts = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
+            yield pa.record_batch(
+                [pa.array(anchors[starts].view(np.int64)), pa.array(np.diff(np.append(starts, len(anchors)))),
+                 pa.array(np.minimum.reduceat(pieces, starts)), pa.array(np.maximum.reduceat(pieces, starts))],
+                ["anchor", "n", "low", "high"])
+
+
+def repeated_anchors(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Bitmaps of the anchors that occur more than once, and of those that lie in different pieces."""
+    counts = texts.select("text").mapInArrow(_count_anchors, "anchor long, n long, low long, high long")
+    often = counts.groupBy("anchor").agg(
+        F.sum("n").alias("n"), (F.min("low") != F.max("high")).alias("differ")).where("n > 1")
     word = F.col("anchor").bitwiseAND(F.lit(BITMAP_WORDS - 1))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned("anchor", 58).cast("int"))
-    words = often.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    bitmap = np.zeros(BITMAP_WORDS, np.uint64)
-    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
-    return bitmap
+    words = often.groupBy(word.alias("word")).agg(
+        F.bit_or(bit).alias("often"), F.bit_or(F.when(F.col("differ"), bit).otherwise(F.lit(0))).alias("differ"),
+    ).toArrow()
+    bitmaps = np.zeros((2, BITMAP_WORDS), np.uint64)
+    for bitmap, name in zip(bitmaps, ("often", "differ"), strict=True):
+        bitmap[words["word"].to_numpy()] = words[name].to_numpy().view(np.uint64)
+    return bitmaps[0], bitmaps[1]
+
+
+def _has(bitmap: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    word = bitmap[(anchors & np.uint64(BITMAP_WORDS - 1)).astype(np.int64)]
+    return (word >> (anchors >> np.uint64(58))) & np.uint64(1) == 1
 
 
-PIECES = "anchor long, key long, row long, start long, lead int, piece binary, end long"
+PIECES = "anchor long, key long, row long, start long, end long, lead int, piece binary"
 
 
-def _gather(shared):  # noqa: ANN001, ANN202
+def _joined(extents: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
+    """Extents (row, start, end) with those that touch made one."""
+    extents.sort()
+    for i, (row, start, end) in enumerate(extents):
+        if i and row == last[0] and start <= last[2]:
+            last = (row, last[1], max(end, last[2]))
+            continue
+        if i:
+            yield last
+        last = (row, start, end)
+    if extents:
+        yield last
+
+
+def _gather(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Arrow function: texts -> pieces around repeated anchors.
 
     Of equal pieces in a batch the earliest goes on; the others repeat it as
-    a whole, so only their extent (an ``end``, no ``piece``) is passed on. That
-    keeps what a very common passage sends to one place small.
+    a whole, so only their extents are passed on, without a ``lead``. That keeps
+    what a very common passage sends to one place small. Where an anchor lies
+    in equal pieces everywhere, the piece itself is left out.
     """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = shared.value
+        often, differ = shared.value
         for batch in batches:
             keys, rows = batch.column("key").to_pylist(), batch.column("row").to_pylist()
-            earliest: dict[bytes, tuple[int, int, int, int, int]] = {}
-            repeats = []
+            earliest: dict[bytes, tuple] = {}
+            found: list[tuple] = []
+            repeats: list[tuple[int, int, int]] = []
             for text, valid, parts in _chunks(_bytes_of(batch)):
                 anchors, first, last, at = find_anchors(np.frombuffer(text, np.uint8), valid)
-                word = bitmap[(anchors & np.uint64(BITMAP_WORDS - 1)).astype(np.int64)]
-                often = np.flatnonzero((word >> (anchors >> np.uint64(58))) & np.uint64(1))
-                owner = np.searchsorted([p for p, _, _ in parts], first[often], side="right") - 1
-                for a, i, j, p, o in zip(anchors[often].view(np.int64).tolist(), first[often].tolist(),
-                                         last[often].tolist(), at[often].tolist(), owner.tolist(), strict=True):
+                some = _has(often, anchors)
+                anchors, first, last, at = anchors[some], first[some], last[some], at[some]
+                owner = np.searchsorted([p for p, _, _ in parts], first, side="right") - 1
+                for a, i, j, p, o, d in zip(
+                        anchors.view(np.int64).tolist(), first.tolist(), (last + SPAN).tolist(), at.tolist(),
+                        owner.tolist(), _has(differ, anchors).tolist(), strict=True):
                     place, document, offset = parts[o]
-                    piece = text[i:j + SPAN]
-                    new = (keys[document], i - place + offset, rows[document], a, p - i)
+                    piece, start = text[i:j], i - place + offset
+                    new = (keys[document], start, rows[document], a, start + j - i, p - i, d)
                     old = earliest.setdefault(piece, new)
                     if new[:2] < old[:2]:
                         earliest[piece], new, old = new, old, new
                     if new[:2] > old[:2]:
-                        repeats.append((new[3], new[0], new[2], new[1], None, None, new[1] + len(piece)))
-                    elif new is not old:  # rows with the same key; neither comes first
-                        repeats.append((new[3], new[0], new[2], new[1], new[4], piece, None))
-            found = [(a, key, row, start, lead, piece, None)
-                     for piece, (key, start, row, a, lead) in earliest.items()] + repeats
-            if found:
-                kinds = [pa.int64()] * 4 + [pa.int32(), pa.binary(), pa.int64()]
+                        repeats.append((new[2], new[1], new[4]))
+                    elif new is not old:  # rows with the same key: neither comes first
+                        found.append((new, piece))
+            found += [(new, piece) for piece, new in earliest.items()]
+            table = [(a, key, row, start, end, lead, piece if d else None)
+                     for (key, start, row, a, end, lead, d), piece in found]
+            table += [(row, None, row, start, end, None, None) for row, start, end in _joined(repeats)]
+            if table:
+                kinds = [pa.int64()] * 5 + [pa.int32(), pa.binary()]
                 yield pa.record_batch(
-                    [pa.array(c, k) for c, k in zip(zip(*found, strict=True), kinds, strict=True)],
+                    [pa.array(c, k) for c, k in zip(zip(*table, strict=True), kinds, strict=True)],
                     [c.split()[0] for c in PIECES.split(", ")])
 
     return gather
@@ -192,42 +235,47 @@ def repeated_strings(pieces: list[bytes], lead: np.ndarray, age: np.ndarray) ->
     return repeated
 
 
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pieces sorted by anchor -> repeated extents (row, start, end)."""
-    held: list[pa.RecordBatch] = []
-
-    def merged(final: bool) -> pa.RecordBatch | None:
-        table = pa.Table.from_batches(held).combine_chunks()
-        anchors = table["anchor"].to_numpy()
-        edges = np.flatnonzero(np.diff(anchors)) + 1
-        whole = len(anchors) if final else (int(edges[-1]) if len(edges) else 0)
-        held[:] = [] if final else table.slice(whole).to_batches()
-        if not whole:
-            return None
-        table = table.slice(0, whole)
-        key, start, lead = (table[c].to_numpy() for c in ("key", "start", "lead"))
-        by_age = np.lexsort((start, key))
-        later = (np.diff(key[by_age]) != 0) | (np.diff(start[by_age]) != 0)
-        age = np.empty(whole, np.int64)
-        age[by_age] = np.append(0, np.cumsum(later))
-        repeated = np.pad(repeated_strings(table["piece"].to_pylist(), lead.astype(np.int64), age), ((0, 0), (1, 1)))
-        change = np.diff(repeated.astype(np.int8), axis=1)
+def _merged(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Repeated extents among all pieces of some anchors."""
+    anchor, key, row, start, end, lead = (table[c].to_numpy() for c in table.column_names[:6])
+    by_age = np.lexsort((start, key))
+    later = (np.diff(key[by_age]) != 0) | (np.diff(start[by_age]) != 0)
+    age = np.empty(len(key), np.int64)
+    age[by_age] = np.append(0, np.cumsum(later))
+    alike = table["piece"].is_null().to_numpy()
+    if alike.any():
+        starts = np.flatnonzero(np.append(True, np.diff(anchor[alike]) != 0))
+        oldest = np.repeat(np.minimum.reduceat(age[alike], starts), np.diff(np.append(starts, alike.sum())))
+        again = np.flatnonzero(alike)[age[alike] > oldest]
+        yield pa.record_batch([pa.array(c[again]) for c in (row, start, end)], ["row", "start", "end"])
+    differ = np.flatnonzero(~alike)
+    if len(differ):
+        row, start, lead = row[differ], start[differ], lead[differ].astype(np.int64)
+        repeated = repeated_strings(table["piece"].drop_null().to_pylist(), lead, age[differ])
+        change = np.diff(np.pad(repeated, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         (piece, first), (_, after) = np.nonzero(change == 1), np.nonzero(change == -1)
         origin = start[piece] + lead[piece] - (PLACES - 1)
-        return pa.record_batch([pa.array(table["row"].to_numpy()[piece]), pa.array(origin + first),
-                                pa.array(origin + after - 1 + SPAN)], ["row", "start", "end"])
+        yield pa.record_batch([pa.array(row[piece]), pa.array(origin + first), pa.array(origin + after - 1 + SPAN)],
+                              ["row", "start", "end"])
+
 
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pieces sorted by anchor -> repeated extents (row, start, end)."""
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        known = batch.filter(batch.column("end").is_valid())
+        known = batch.filter(batch.column("lead").is_null())
         if known.num_rows:
             yield known.select(["row", "start", "end"])
-        open_ = batch.filter(batch.column("end").is_null())
-        if open_.num_rows:
-            held.append(open_)
-        if sum(b.num_rows for b in held) >= ROWS and (found := merged(final=False)):
-            yield found
-    if held:
-        yield merged(final=True)
+        held.append(batch.filter(batch.column("lead").is_valid()))
+        if sum(b.num_rows for b in held) >= ROWS:
+            table = pa.Table.from_batches(held)
+            edges = np.flatnonzero(np.diff(table["anchor"].to_numpy())) + 1
+            whole = int(edges[-1]) if len(edges) else 0  # the last anchor may go on in the next batch
+            held = table.slice(whole).to_batches()
+            if whole:
+                yield from _merged(table.slice(0, whole))
+    if sum(b.num_rows for b in held):
+        yield from _merged(pa.Table.from_batches(held))
 
 
 def _without(texts: pa.Array, extents: pa.Array) -> pa.Array:
@@ -264,8 +312,8 @@ def remove_repeats(docs: DataFrame, key: str, text: str) -> DataFrame:
     pieces = texts.mapInArrow(_gather(shared), PIECES)
     extents = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _merge, "row long, start long, end long")
-    extents = written(extents.distinct().groupBy("row").agg(
-        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("extents")), "repeated-extents")
+    extents = written(extents.groupBy("row").agg(
+        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("extents")), "repeated-extents")
     name = free_name(docs, "_found")
     without = F.arrow_udf(_without, "n_bytes long, n_removed long, n_spans long, kept binary")
     return docs.select(F.col(key), F.col(text).alias("text"), row).join(extents, "row", "left").withColumn(
