@@ -102,11 +102,14 @@ def _marked(texts: DataFrame, short: list[int], bitmap: Column | None) -> DataFr
         F.lit(length).alias("length"), mark.alias("mark"), i.alias("start"),
         F.slice("padded", i + F.lit(1), SPAN + REACH).alias("around"))
     marks = [F.transform(kept, lambda i: entry(0, F.get(g, i), i))]
+
+    def whole_run(length: int) -> Callable[[Column], Column]:
+        return lambda i: entry(length, F.xxhash64(*[F.get(h, i + F.lit(k)) for k in range(length)]), i)
+
     for length in short:
         fits = n == length if bitmap is None else n >= length
         starts = F.when(fits, F.sequence(F.lit(0), n - F.lit(length))).otherwise(places)
-        marks.append(F.transform(starts, lambda i, length=length: entry(
-            length, F.xxhash64(*[F.get(h, i + F.lit(k)) for k in range(length)]), i)))
+        marks.append(F.transform(starts, whole_run(length)))
     return texts.withColumn("marks", F.concat(*marks)).drop("grams", "least", "padded", "wanted")
 
 

@@ -32,7 +32,9 @@ KINDS = ("assign", "access", "hex", "random")
 
 # Tokens that the character models judge, and how far the random model must be ahead per character.
 TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}(?![A-Za-z0-9+/_=-])")
-LEAST_LEAD = 0.5
+LEAST_LEAD = 2.5
+# Transitions that the second character's own frequency stands for.
+PRIOR = 10
 WORD = re.compile(r"[A-Za-z0-9+/_=-]+")
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 # Rows from which ordinary words are learned, and random strings of each kind.
@@ -56,11 +58,14 @@ def pairs_in(strings: Iterable[str]) -> Counter[str]:
 
 
 def model_of(pairs: Mapping[str, int]) -> Model:
-    """Log-likelihood of each transition, every one counted once more than seen."""
+    """Log-likelihood of each transition; the less is known of a first character, the more counts the second alone."""
     firsts: Counter[str] = Counter()
+    seconds = Counter(dict.fromkeys(ALPHABET, 1))
     for pair, n in pairs.items():
         firsts[pair[0]] += n
-    return {a + b: math.log((pairs.get(a + b, 0) + 1) / (firsts[a] + len(ALPHABET)))
+        seconds[pair[1]] += n
+    total = seconds.total()
+    return {a + b: math.log((pairs.get(a + b, 0) + PRIOR * seconds[b] / total) / (firsts[a] + PRIOR))
             for a in "^" + ALPHABET for b in ALPHABET}
 
 

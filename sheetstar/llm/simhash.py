@@ -189,7 +189,7 @@ def near_links(values: DataFrame, budget: int, tree_rows: int = TREE_ROWS) -> Da
 
 
 def connected(links: DataFrame) -> DataFrame:
-    """Components of an undirected graph: (node, root), root being the component's smallest node.
+    """Components of an undirected graph: (node, root) for each node but the smallest, the root.
 
     Each round hangs every node's larger neighbours on its smallest one, then
     every node on its smallest neighbour, until nothing changes. The number
