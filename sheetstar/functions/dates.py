@@ -123,7 +123,8 @@ def _readings(signature: Column, numbers: Column, word: Column) -> tuple[Column,
     word_ok = F.when(iso, word == F.lit("T")).otherwise(F.lit(True))
 
     def stamp(m: Column, d: Column) -> Column:
-        return F.when(word_ok, F.try_make_timestamp_ntz(
+        # The constructor would read second 60 as the next minute.
+        return F.when(word_ok & (F.coalesce(second, F.lit(0)) < 60), F.try_make_timestamp_ntz(
             year,
             F.coalesce(m, F.lit(1)),
             F.coalesce(d, F.lit(1)),

@@ -63,6 +63,18 @@ def _is_falsy(v: Column) -> Column:
     )
 
 
+def strict_json(text: Column) -> Column:
+    """``text`` as a variant; null unless it is one JSON value and nothing else.
+
+    The parser alone stops after the first value. Text that goes on is no
+    longer valid, or no longer one element, once it stands inside brackets.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    one = F.array_size(F.try_variant_get(listed, "$", "array<variant>")) == 1
+    return F.when(one & named.isNotNull(), F.try_parse_json(text))
+
+
 def extract_questions(requests: DataFrame, body_col: str = "body") -> DataFrame:
     """Adds question, status and error from a raw JSON body.
 
@@ -73,7 +85,7 @@ def extract_questions(requests: DataFrame, body_col: str = "body") -> DataFrame:
     ``empty_question``. Accepted rows keep the stripped question with null
     status and error.
     """
-    v = F.try_parse_json(F.col(body_col))
+    v = strict_json(F.col(body_col))
     q = F.try_variant_get(v, "$.question", "variant")
     text = strip(F.try_variant_get(q, "$", "string"))
     falsy = _is_falsy(v)
@@ -235,7 +247,7 @@ def extract_sql(replies: DataFrame, body_col: str = "body") -> DataFrame:
     the content stripped, with every '```sql' and then every '```' removed,
     stripped again; prose and upper-case tags stay.
     """
-    v = F.try_parse_json(F.col(body_col))
+    v = strict_json(F.col(body_col))
     choices = F.try_variant_get(v, "$.choices", "variant")
     first = F.try_variant_get(choices, "$[0]", "variant")
     message = F.try_variant_get(first, "$.message", "variant")

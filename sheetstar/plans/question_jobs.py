@@ -153,7 +153,8 @@ def top_questions(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
 
 def rate_limit_minutes(spark: SparkSession, data_dir: str, quota: int = 30) -> DataFrame:
     questions = Q.accepted(extracted(spark, data_dir))
-    minute = F.date_trunc("minute", F.col("received_at")).cast("timestamp_ntz")
+    # Taking the seconds off keeps the time free of any zone; date_trunc would pass through the session's.
+    minute = F.col("received_at") - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), F.col("received_at")))
     return (
         questions.groupBy(minute.alias("minute"))
         .agg(F.count(F.lit(1)).alias("n_calls"))

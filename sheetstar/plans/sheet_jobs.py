@@ -12,6 +12,7 @@ from sheetstar.operators import profiling
 from sheetstar.operators.cleaning import quarantine
 from sheetstar.operators.headers import header_roles, sheet_layout
 from sheetstar.operators.scoring import ratings_long as long_ratings
+from sheetstar.operators.scoring import score_wide
 from sheetstar.operators.star import build_star, duplicate_lookup_keys, small_side
 from sheetstar.plans.star_jobs import load_star
 from sheetstar.session import read_spread, read_table
@@ -47,6 +48,13 @@ def ratings_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return long_ratings(star.clean, star.layout)
 
 
+def ratings_scored_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sheet's clean rows with one score per metric column; 0 marks an unrated cell."""
+    star = load_star(spark, data_dir)
+    metrics = [m.column for m in star.layout.metrics]
+    return score_wide(star.clean, star.layout).select("row_id", "country", "report_date", *metrics)
+
+
 def metric_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     sheet, layout = _sheet(spark, data_dir)
     return profiling.metric_coverage(sheet, layout)
