@@ -37,7 +37,8 @@ def hashed_sample(df: DataFrame, key: str, rows: int, by: str | None = None) ->
     group, size, order, rank = (free_name(df, n) for n in ("_group", "_size", "_order", "_rank"))
     grouped = df.withColumn(group, F.col(by).cast("string") if by else F.lit(""))
     sizes = grouped.groupBy(group).agg(F.count(F.lit(1)).alias(size))
-    cut = grouped.join(sizes, group).withColumn(order, F.shiftrightunsigned(F.xxhash64(F.lit(3), key), 11)).where(
+    # One row per group, fewer than the sample has; a shuffle would send each group's rows to one task.
+    cut = grouped.join(F.broadcast(sizes), group).withColumn(order, F.shiftrightunsigned(F.xxhash64(F.lit(3), key), 11)).where(
         F.col(order) < F.lit(float(1 << 53)) * (4 * rows + 100) / F.col(size))
     window = Window.partitionBy(group).orderBy(order, key)
     ranked = cut.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= rows)
