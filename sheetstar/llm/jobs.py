@@ -12,7 +12,6 @@ from sheetstar.llm import (
     main_text,
     mixing,
     repeats,
-    repeats,
     secret_scan,
     sharding,
     simhash,

@@ -16,9 +16,11 @@ which all but the earliest occurrence are removed.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -34,6 +36,8 @@ PLACES = SPAN - GRAM + 1
 WIDTH = PLACES - 1 + SPAN
 # Bytes of text whose anchors are looked for at once.
 CHUNK = 1 << 18
+# Bytes of text whose pieces are held at once while they are gathered.
+SLICE = 1 << 22
 # Pieces of text that are ordered at once, unless one anchor has more.
 ROWS = 50_000
 # 64-bit words of the bitmaps that describe anchors, 4 MB each at any scale.
@@ -103,6 +107,15 @@ def _bytes_of(batch: pa.RecordBatch) -> list[bytes]:
     return [t or b"" for t in batch.column("text").cast(pa.large_binary()).to_pylist()]
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of about SLICE bytes of text; a longer text is a slice of its own."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(np.diff(np.cumsum(lengths, dtype=np.int64) // SLICE)) + 1
+        for start, end in pairwise([0, *starts.tolist(), batch.num_rows]):
+            yield batch.slice(start, end - start)
+
+
 def _count_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per anchor of a batch: its number, and the smallest and largest hash of the pieces around it."""
     for batch in batches:
@@ -164,7 +177,7 @@ def _joined(extents: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int
 def _gather(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Arrow function: texts -> pieces around repeated anchors.
 
-    Of equal pieces in a batch the earliest goes on; the others repeat it as
+    Of equal pieces in a slice the earliest goes on; the others repeat it as
     a whole, so only their extents are passed on, without a ``lead``. That keeps
     what a very common passage sends to one place small. Where an anchor lies
     in equal pieces everywhere, the piece itself is left out.
@@ -172,7 +185,7 @@ def _gather(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often, differ = shared.value
-        for batch in batches:
+        for batch in _slices(batches):
             keys, rows = batch.column("key").to_pylist(), batch.column("row").to_pylist()
             earliest: dict[bytes, tuple] = {}
             found: list[tuple] = []
