@@ -98,9 +98,12 @@ def _marked(texts: DataFrame, short: list[int], bitmap: Column | None) -> DataFr
         & F.array_contains("wanted", F.get(m, i)))
     kept = F.transform(changes, lambda i: (
         i + F.array_position(F.slice(g, i + F.lit(1), MARKS_WINDOW), F.get(m, i)) - F.lit(1)).cast("int"))
-    entry = lambda length, mark, i: F.struct(
-        F.lit(length).alias("length"), mark.alias("mark"), i.alias("start"),
-        F.slice("padded", i + F.lit(1), SPAN + REACH).alias("around"))
+
+    def entry(length: int, mark: Column, i: Column) -> Column:
+        return F.struct(
+            F.lit(length).alias("length"), mark.alias("mark"), i.alias("start"),
+            F.slice("padded", i + F.lit(1), SPAN + REACH).alias("around"))
+
     marks = [F.transform(kept, lambda i: entry(0, F.get(g, i), i))]
 
     def whole_run(length: int) -> Callable[[Column], Column]:

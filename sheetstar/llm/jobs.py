@@ -65,7 +65,10 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     models = secret_scan.learn_models(docs, "doc_id", "text")
     found = docs.select("doc_id", secret_scan.secret_spans(F.col("text"), models).alias("found"))
     known = F.filter("found", lambda s: s["kind"] != F.lit("random"))
-    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == F.lit(kind))).cast("long")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == F.lit(kind))).cast("long")
+
     return found.select(
         "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
         F.sha2(_listed(known), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"))

@@ -105,7 +105,10 @@ def mix_sources(docs: DataFrame, source: str, size: str, order: list[str],
     starts = ranges.withColumn(before, F.sum(before).over(running) - F.col(before)).join(sources, key)
     line = Window.partitionBy(key, part).orderBy(at, *order).rowsBetween(Window.unboundedPreceding, 0)
     docs = placed.drop("source_size", "target", "draws").withColumn(at, F.sum(size).over(line) - F.col(size))
-    position = lambda turn: turn * F.col("source_size") + F.col(before) + F.col(at)
+
+    def position(turn: Column) -> Column:
+        return turn * F.col("source_size") + F.col(before) + F.col(at)
+
     turns = F.filter(
         F.sequence(F.lit(0), F.lit(most - 1)),
         lambda turn: position(turn) + F.col(size) / F.lit(2) <= F.col("target"))
