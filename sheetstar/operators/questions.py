@@ -8,16 +8,19 @@ else is built-in JSON (variant), string and conditional expressions.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import json
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pandas as pd
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sheetstar.functions.text import fold_question, strip
 from sheetstar.operators.star import VIEW_COLUMNS
+from sheetstar.session import stored_once
 
 VIEW_NAME = "vw_fatf_dashboard"
 # Column types of the dashboard view, in view order, as shown to the model.
@@ -63,16 +66,29 @@ def _is_falsy(v: Column) -> Column:
     )
 
 
+def _last_of_repeated_keys(text: Column) -> Column:
+    """A JSON object whose outermost keys may repeat, as a variant with the last value of each."""
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,variant>>", strict)
+    named = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v map<string,variant>", strict)
+    entries = F.map_entries(named["v"])
+    last = F.filter(entries, lambda entry, i: ~F.exists(
+        F.slice(entries, i + F.lit(2), F.size(entries)), lambda later: later["key"] == entry["key"]))
+    return F.when(F.size(listed) == 1, F.to_variant_object(F.map_from_entries(last)))
+
+
 def strict_json(text: Column) -> Column:
     """``text`` as a variant; null unless it is one JSON value and nothing else.
 
     The parser alone stops after the first value. Text that goes on is no
     longer valid, or no longer one element, once it stands inside brackets.
+    It also refuses objects with repeated keys; of those the last one counts.
     """
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
     one = F.array_size(F.try_variant_get(listed, "$", "array<variant>")) == 1
-    return F.when(one & named.isNotNull(), F.try_parse_json(text))
+    return F.when(one & named.isNotNull(), F.try_parse_json(text)).when(
+        text.rlike(r"^\s*\{"), _last_of_repeated_keys(text))
 
 
 def extract_questions(requests: DataFrame, body_col: str = "body") -> DataFrame:
@@ -85,7 +101,8 @@ def extract_questions(requests: DataFrame, body_col: str = "body") -> DataFrame:
     ``empty_question``. Accepted rows keep the stripped question with null
     status and error.
     """
-    v = strict_json(F.col(body_col))
+    requests = requests.withColumn("_json", strict_json(F.col(body_col)))
+    v = F.col("_json")
     q = F.try_variant_get(v, "$.question", "variant")
     text = strip(F.try_variant_get(q, "$", "string"))
     falsy = _is_falsy(v)
@@ -101,7 +118,7 @@ def extract_questions(requests: DataFrame, body_col: str = "body") -> DataFrame:
         "question": F.when(status.isNull(), text),
         "status": status.cast("int"),
         "error": error,
-    })
+    }).drop("_json")
 
 
 def accepted(questions: DataFrame) -> DataFrame:
@@ -151,7 +168,7 @@ def build_sql_requests(accepted_questions: DataFrame, model: str,
 class Reply:
     """What one model call produced: an HTTP reply or a transport failure."""
 
-    failure: str | None  # 'timeout', 'connect_error' or None
+    failure: str | None  # 'timeout', 'connect_error', 'client_error', 'interrupted' or None
     http_status: int | None
     body: str | None
 
@@ -160,11 +177,11 @@ class ModelClient:
     """Interface of a caller-supplied model client, built once per task.
 
     ``complete`` receives one request row as a dict (it holds ``request_id``
-    and ``payload`` at least) and must return a Reply; it raises
-    TimeoutError or ConnectionError for transport failures.
+    and ``payload`` at least) and returns a Reply. What it raises becomes
+    the failure of that request.
     """
 
-    def complete(self, row: dict, timeout: float) -> Reply:  # pragma: no cover - interface
+    def complete(self, row: dict, timeout: float) -> Reply:
         raise NotImplementedError
 
 
@@ -176,33 +193,67 @@ _REPLY_SCHEMA = T.StructType([
 ])
 
 
-def complete_requests(requests: DataFrame, client_factory: Callable[[], ModelClient],
-                      timeout: float = DEFAULT_TIMEOUT_SECONDS) -> DataFrame:
-    """One model call per request row, on the executors, with no retry.
+def failure_of(error: Exception) -> str:
+    """``timeout``, ``connect_error`` or ``client_error``; HTTP libraries name their own exception types."""
+    names = [c.__name__.lower() for c in type(error).__mro__]
+    if any("timeout" in name for name in names):
+        return "timeout"
+    if isinstance(error, OSError) or any("connect" in name for name in names):
+        return "connect_error"
+    return "client_error"
 
-    The factory runs once per task; every call gets ``timeout`` seconds.
-    Timeouts and connection failures become values. The partition count
-    bounds the number of concurrent calls. Callers must materialise the
-    result once (checkpoint or table) so that recomputation makes no new
-    calls.
+
+def complete_requests(requests: DataFrame, client_factory: Callable[[], ModelClient], journal: str,
+                      timeout: float = DEFAULT_TIMEOUT_SECONDS, concurrency: int = 16,
+                      group_rows: int = 100) -> DataFrame:
+    """At most one model call per request row, on the executors.
+
+    ``journal`` is a folder that all executors reach. The requests are stored
+    there first and called in groups of about ``group_rows``. A group is noted
+    as started before its first call and its replies are stored after the
+    last, so a repeated task, or a later run with the same journal, reads the
+    replies instead of calling again. Requests of a group that started but
+    never finished fail as ``interrupted``.
+
+    Every exception of the client becomes a failure value. ``concurrency``
+    tasks call at a time. Leave speculative execution off: a second copy of a
+    running task would take its groups for interrupted ones.
     """
-    def call_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        client = client_factory()
-        for batch in batches:
-            out = []
-            for row in batch.to_dict("records"):
-                try:
-                    reply = client.complete(row, timeout)
-                except TimeoutError:
-                    reply = Reply("timeout", None, None)
-                except ConnectionError:
-                    reply = Reply("connect_error", None, None)
-                out.append((int(row["request_id"]), reply.failure, reply.http_status, reply.body))
-            yield pd.DataFrame(out, columns=["request_id", "failure", "http_status", "body"]).astype(
-                {"http_status": "Int32"}
-            )
-
-    return requests.mapInPandas(call_partition, _REPLY_SCHEMA)
+    stored = stored_once(requests, f"{journal}/requests")
+    groups = max(1, -(-stored.count() // group_rows))
+    clients: list[ModelClient] = []
+
+    def call(row: dict) -> tuple:
+        try:
+            reply = clients[0].complete(row, timeout)
+        except Exception as error:
+            reply = Reply(failure_of(error), None, None)
+        return int(row["request_id"]), reply.failure, reply.http_status, reply.body
+
+    def call_group(rows: pd.DataFrame) -> pd.DataFrame:
+        folder, root = FileSystem.from_uri(f"{journal}/groups")
+        path = f"{root}/{rows['call_group'].iloc[0]}"
+        started, finished = folder.get_file_info([f"{path}.started", f"{path}.json"])
+        if finished.type == FileType.File:
+            with folder.open_input_stream(finished.path) as file:
+                replies = json.loads(file.read())
+        elif started.type == FileType.File:
+            replies = [(int(i), "interrupted", None, None) for i in rows["request_id"]]
+        else:
+            if not clients:
+                clients.append(client_factory())
+            folder.create_dir(root)
+            with folder.open_output_stream(started.path) as file:
+                file.write(b"started")
+            replies = [call(row) for row in rows.to_dict("records")]
+            with folder.open_output_stream(f"{path}.part") as file:
+                file.write(json.dumps(replies).encode())
+            folder.move(f"{path}.part", finished.path)
+        return pd.DataFrame(replies, columns=_REPLY_SCHEMA.names).astype({"http_status": "Int32"})
+
+    grouped = stored.withColumn("call_group", F.pmod(F.xxhash64("request_id"), F.lit(groups)))
+    return grouped.repartition(concurrency, "call_group").groupBy("call_group").applyInPandas(
+        call_group, _REPLY_SCHEMA)
 
 
 class RecordedReplyClient(ModelClient):
@@ -247,7 +298,8 @@ def extract_sql(replies: DataFrame, body_col: str = "body") -> DataFrame:
     the content stripped, with every '```sql' and then every '```' removed,
     stripped again; prose and upper-case tags stay.
     """
-    v = strict_json(F.col(body_col))
+    replies = replies.withColumn("_json", strict_json(F.col(body_col)))
+    v = F.col("_json")
     choices = F.try_variant_get(v, "$.choices", "variant")
     first = F.try_variant_get(choices, "$[0]", "variant")
     message = F.try_variant_get(first, "$.message", "variant")
@@ -269,7 +321,7 @@ def extract_sql(replies: DataFrame, body_col: str = "body") -> DataFrame:
     return replies.withColumns({
         "outcome": outcome,
         "sql": F.when(outcome == "ok", cleaned),
-    })
+    }).drop("_json")
 
 
 def classify_outcomes(calls: DataFrame) -> DataFrame:

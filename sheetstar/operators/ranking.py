@@ -1,9 +1,7 @@
 """Dense 1-based ids in the order of a unique sort column, without one hot task.
 
 A global ``row_number()`` window moves every row into a single partition.
-That is fine for a dimension of a few thousand members and wrong for one of
-millions, so the ranking checks the size first: small inputs use the single
-window, large ones are split into order-preserving buckets whose edges are
+Instead the rows are split into order-preserving buckets whose edges are
 approximate quantiles of the sort column. Each bucket is ranked in parallel
 and shifted by the running count of the buckets before it (a table with one
 row per bucket).
@@ -13,30 +11,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest input ranked by one global window.
-SINGLE_TASK_ROWS = 200_000
-# Buckets used beyond that size.
+# Buckets that are ranked in parallel.
 RANK_BUCKETS = 512
 
 
 def dense_ids(df: DataFrame, order_col: str, id_col: str,
-              single_task_rows: int = SINGLE_TASK_ROWS,
               buckets: int = RANK_BUCKETS) -> DataFrame:
     """Add ``id_col``: 1..n following ``order_col``, whose values must be unique.
 
     ``df`` should be materialised (checkpointed or stored) because it is
     read more than once.
     """
-    n = df.limit(single_task_rows + 1).count()
-    if n <= single_task_rows:
-        window = Window.orderBy(F.col(order_col))
-        return df.withColumn(id_col, F.row_number().over(window).cast("long"))
     probabilities = [i / buckets for i in range(1, buckets)]
     edges = df.agg(
         F.percentile_approx(order_col, probabilities, 10_000).alias("edges")
     ).first()["edges"]
-    edge_array = F.array(*[F.lit(e) for e in sorted(set(edges))])
+    edge_array = F.array(*[F.lit(e) for e in sorted(set(edges or ()))]).cast(
+        T.ArrayType(df.schema[order_col].dataType))
     bucketed = df.withColumn(
         "_bucket", F.size(F.filter(edge_array, lambda e: e < F.col(order_col)))
     )

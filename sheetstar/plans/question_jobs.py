@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sheetstar.operators import questions as Q
 from sheetstar.operators.sequence import last_valid_before, previous_row
-from sheetstar.session import read_spread, read_table, scratch_path, shared_dir
+from sheetstar.session import read_spread, read_table, scratch_path
 
 DEFAULT_MODEL = "sql-generator"
 
@@ -45,16 +45,14 @@ def model_request_build(spark: SparkSession, data_dir: str, model: str = DEFAULT
 
 
 def replayed_calls(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:
-    """One recorded model call per accepted request, materialised once.
+    """One recorded model call per accepted request.
 
-    The checkpoint stores the calls in the shared folder, so a recomputation
-    of anything downstream reads them instead of calling the client again.
+    The journal in the shared folder keeps the replies, so a recomputation of
+    anything downstream reads them instead of calling the client again.
     """
-    shared_dir(spark)
     requests = Q.build_sql_requests(Q.accepted(extracted(spark, data_dir)), model)
     with_recordings = Q.attach_recordings(requests, read_table(spark, data_dir, "model_replies"))
-    calls = Q.complete_requests(with_recordings, Q.RecordedReplyClient)
-    return calls.checkpoint()
+    return Q.complete_requests(with_recordings, Q.RecordedReplyClient, scratch_path(spark, "model_calls"))
 
 
 def model_call_replay(spark: SparkSession, data_dir: str) -> DataFrame:

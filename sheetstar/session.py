@@ -53,3 +53,12 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/sheetstar/{purpose}/{uuid.uuid4().hex}"
+
+
+def stored_once(df: DataFrame, path: str) -> DataFrame:
+    """``df`` stored at ``path``, unless an earlier run has already finished storing it there."""
+    spark = df.sparkSession
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if not done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
+        df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

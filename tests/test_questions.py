@@ -80,22 +80,50 @@ def test_extract_and_classify(spark):
         assert got[i] == (status, error, sql), body
 
 
+class HttpLibraryTimeout(Exception):
+    pass
+
+
 class CountingClient(Q.ModelClient):
+    """Notes every call in a file below the folder that its requests name."""
+
     def complete(self, row, timeout):
-        if row["request_id"] % 3 == 0:
-            raise TimeoutError()
-        if row["request_id"] % 3 == 1:
-            raise ConnectionError()
+        with open(f"{row['payload']}/{row['request_id']}", "a") as calls:
+            calls.write("x")
+        if row["request_id"] < 4:
+            raise [TimeoutError(), ConnectionError(), HttpLibraryTimeout(), ValueError("odd")][row["request_id"]]
         return Q.Reply(None, 200, reply("SELECT " + str(row["request_id"])))
 
 
-def test_complete_requests_one_row_per_request(spark):
-    df = spark.range(0, 30).select(F.col("id").alias("request_id"), F.lit("{}").alias("payload"))
-    calls = Q.complete_requests(df.repartition(4), CountingClient).collect()
-    assert len(calls) == 30
-    by_id = {r["request_id"]: r for r in calls}
-    assert by_id[3]["failure"] == "timeout" and by_id[4]["failure"] == "connect_error"
-    assert by_id[5]["http_status"] == 200 and by_id[5]["body"] == reply("SELECT 5")
+def test_each_request_is_called_once_at_most(spark, tmp_path):
+    counts, journal = tmp_path / "counts", tmp_path / "journal"
+    counts.mkdir()
+    df = spark.range(0, 30).select(F.col("id").alias("request_id"), F.lit(str(counts)).alias("payload"))
+
+    def replies():
+        calls = Q.complete_requests(df, CountingClient, str(journal), concurrency=3, group_rows=5)
+        return {r["request_id"]: r for r in calls.collect()}
+
+    first = replies()
+    assert [first[i]["failure"] for i in range(5)] == ["timeout", "connect_error", "timeout", "client_error", None]
+    assert len(first) == 30 and first[5]["http_status"] == 200 and first[5]["body"] == reply("SELECT 5")
+    assert replies() == first
+    # a group whose replies were never stored was interrupted; it isn't called again
+    lost = next((journal / "groups").glob("*.json"))
+    n_lost = len(json.loads(lost.read_text()))
+    lost.unlink()
+    assert sum(r["failure"] == "interrupted" for r in replies().values()) == n_lost
+    assert sorted(c.read_text() for c in counts.iterdir()) == ["x"] * 30
+
+
+def test_the_last_of_repeated_keys_counts(spark):
+    bodies = ['{"question":"a","question":"b"}', '{"question":1,"x":{"y":2},"question":"b"}',
+              '{"question":"a","question":"b"} and more', '{"question":"a","question":"b"}],[{"v":1}']
+    df = spark.createDataFrame(list(enumerate(bodies)), "request_id long, body string")
+    got = [r["question"] for r in Q.extract_questions(df).orderBy("request_id").collect()]
+    assert got == ["b", "b", None, None]
+    twice = '{"choices":[],' + reply("SELECT 1")[1:]
+    assert Q.extract_sql(spark.createDataFrame([(twice,)], "body string")).first()["sql"] == "SELECT 1"
 
 
 def test_payload_shape(spark):
