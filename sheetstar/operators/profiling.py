@@ -16,7 +16,7 @@ from sheetstar.functions.dates import with_report_date, with_report_date_format
 from sheetstar.functions.text import normalize_key
 from sheetstar.operators.cleaning import any_cell_filled, clean_sheet
 from sheetstar.operators.headers import SheetLayout, lookup_layout, sheet_layout
-from sheetstar.operators.scoring import scored_cells
+from sheetstar.operators.scoring import metric_scores, scored_cells
 from sheetstar.operators.star import Star, small_side
 
 _SNAPSHOT_DAY = r"dt=(\d{4}-\d{2}-\d{2})"
@@ -130,18 +130,26 @@ def report_latest_copies(clean: DataFrame) -> DataFrame:
 def report_revisions(clean: DataFrame, layout: SheetLayout) -> DataFrame:
     """Report metrics whose copies disagree: n_distinct_scores and latest_score.
 
-    Scores take the five values 0 to 4, so the set of scores seen is kept as
-    a five-bit mask (``bit_or`` of ``1 << score``): a fixed-size aggregate
-    that merges map-side, whose bit count is the exact number of distinct
-    scores.
+    Whole sheet rows are merged per report before they are taken apart into
+    metrics. Scores take the five values 0 to 4, so the set of scores seen of
+    a metric is a five-bit mask, whose bit count is their exact number.
     """
-    cells = scored_cells(clean, layout, ["country", "report_date", "file_time", "row_id"])
-    bit = F.expr("shiftleft(1, CAST(score_numeric AS INT))")
-    per_metric = cells.groupBy("country", "report_date", "metric_code").agg(
-        F.bit_count(F.bit_or(bit)).cast("long").alias("n_distinct_scores"),
-        F.max_by("score_numeric", F.struct("file_time", "row_id")).alias("latest_score"),
-    )
-    return per_metric.filter(F.col("n_distinct_scores") >= 2)
+    def seen(place: int) -> Column:
+        return F.bit_or(F.call_function("shiftleft", F.lit(1), F.get("scores", F.lit(place)).cast("int")))
+
+    metrics = layout.ordered_metrics
+    scored = clean.select("country", "report_date", "file_time", "row_id",
+                          F.array(*metric_scores(layout)).alias("scores"))
+    reports = scored.groupBy("country", "report_date").agg(
+        F.array(*[seen(i) for i in range(len(metrics))]).alias("seen"),
+        F.max_by("scores", F.struct("file_time", "row_id")).alias("latest"),
+    )
+    per_metric = F.array(*[F.struct(
+        F.lit(m.code).alias("metric_code"),
+        F.bit_count(F.get("seen", F.lit(i))).cast("long").alias("n_distinct_scores"),
+        F.get("latest", F.lit(i)).alias("latest_score"),
+    ) for i, m in enumerate(metrics)])
+    return reports.select("country", "report_date", F.inline(per_metric)).filter(F.col("n_distinct_scores") >= 2)
 
 
 def late_file_arrivals(sheet: DataFrame) -> DataFrame:

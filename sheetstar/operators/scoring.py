@@ -28,6 +28,11 @@ def score_wide(clean: DataFrame, layout: SheetLayout) -> DataFrame:
     return clean.select(*ids, *scores)
 
 
+def metric_scores(layout: SheetLayout) -> list[Column]:
+    """The score of each metric column of a sheet row, in id order; 0.0 marks an unrated cell."""
+    return [rating_score(F.col(f"`{m.column}`").cast("string"), FAMILIES[m.type]) for m in layout.ordered_metrics]
+
+
 def unpivot_cells(rows: DataFrame, layout: SheetLayout, ids: list[str]) -> DataFrame:
     """One row per input row and metric column, with the raw cell text.
 

@@ -33,7 +33,7 @@ from sheetstar.functions.text import normalize_key
 from sheetstar.operators.cleaning import clean_sheet
 from sheetstar.operators.headers import LookupLayout, SheetLayout, lookup_layout, sheet_layout
 from sheetstar.operators.ranking import dense_ids
-from sheetstar.operators.scoring import unpivot_scores
+from sheetstar.operators.scoring import metric_scores, unpivot_scores
 
 # Largest dimension or lookup that is broadcast to every task.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -171,12 +171,11 @@ class Star:
     def rated_metrics(self) -> list:
         """Metrics with at least one score above 0, in id order (TC first, sheet order).
 
-        One aggregation over the rated cells of the cleaned sheet; its result
-        has at most one row per metric column.
+        One aggregation of the cleaned sheet to a single row of flags.
         """
-        rated = unpivot_scores(self.clean, self.layout, [])
-        found = {r["metric_code"] for r in rated.groupBy("metric_code").count().collect()}
-        return [m for m in self.layout.ordered_metrics if m.code in found]
+        flags = [F.bool_or(score > 0).alias(f"m{i}") for i, score in enumerate(metric_scores(self.layout))]
+        rated = self.clean.agg(*flags).first()
+        return [m for m, found in zip(self.layout.ordered_metrics, rated, strict=True) if found]
 
     @cached_property
     def dim_metric(self) -> DataFrame:
