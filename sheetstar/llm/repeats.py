@@ -11,11 +11,15 @@ stable counting sort by them refines the interleave of all pieces to the
 order one column further left. Suffixes are never sorted again. Neighbours
 in the order with a common prefix of ``SPAN`` bytes form a repeated interval, of
 which all but the earliest occurrence are removed.
+
+A passage that very many texts share has an anchor at its edge with another
+piece in nearly each of them. Such a crowd is not put into one collection:
+its strings are compared one by one, by hash, wherever that hash sends them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -38,8 +42,10 @@ WIDTH = PLACES - 1 + SPAN
 CHUNK = 1 << 18
 # Bytes of text whose pieces are held at once while they are gathered.
 SLICE = 1 << 22
-# Pieces of text that are ordered at once, unless one anchor has more.
+# Pieces of text that are ordered at once. An anchor with more is a crowd.
 ROWS = 50_000
+# Pieces of crowds whose strings are held at once while they are gathered.
+CROWD_PIECES = 2000
 # 64-bit words of the bitmaps that describe anchors, 4 MB each at any scale.
 # When they fill up, more text is gathered in vain; none is missed.
 BITMAP_WORDS = 1 << 19
@@ -136,8 +142,8 @@ def _count_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 ["anchor", "n", "low", "high"])
 
 
-def repeated_anchors(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Bitmaps of the anchors that occur more than once, and of those that lie in different pieces."""
+def repeated_anchors(texts: DataFrame, most: int) -> np.ndarray:
+    """Bitmaps of the anchors that occur more than once, that lie in different pieces, and that have over ``most``."""
     counts = texts.select("text").mapInArrow(_count_anchors, "anchor long, n long, low long, high long")
     often = counts.groupBy("anchor").agg(
         F.sum("n").alias("n"), (F.min("low") != F.max("high")).alias("differ")).where("n > 1")
@@ -145,11 +151,12 @@ def repeated_anchors(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned("anchor", 58).cast("int"))
     words = often.groupBy(word.alias("word")).agg(
         F.bit_or(bit).alias("often"), F.bit_or(F.when(F.col("differ"), bit).otherwise(F.lit(0))).alias("differ"),
+        F.bit_or(F.when(F.col("n") > most, bit).otherwise(F.lit(0))).alias("crowded"),
     ).toArrow()
-    bitmaps = np.zeros((2, BITMAP_WORDS), np.uint64)
-    for bitmap, name in zip(bitmaps, ("often", "differ"), strict=True):
+    bitmaps = np.zeros((3, BITMAP_WORDS), np.uint64)
+    for bitmap, name in zip(bitmaps, ("often", "differ", "crowded"), strict=True):
         bitmap[words["word"].to_numpy()] = words[name].to_numpy().view(np.uint64)
-    return bitmaps[0], bitmaps[1]
+    return bitmaps
 
 
 def _has(bitmap: np.ndarray, anchors: np.ndarray) -> np.ndarray:
@@ -157,7 +164,10 @@ def _has(bitmap: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     return (word >> (anchors >> np.uint64(58))) & np.uint64(1) == 1
 
 
-PIECES = "anchor long, key long, row long, start long, end long, lead int, piece binary"
+# Without a piece, what has the same anchor and mark is equal as a whole.
+PIECES = "anchor long, mark long, key long, row long, start long, end long, lead int, piece binary"
+# (key, start, row, anchor, end, lead, whether the anchor's pieces differ, whether they are a crowd)
+Place = tuple[int, int, int, int, int, int, bool, bool]
 
 
 def _joined(extents: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
@@ -174,49 +184,80 @@ def _joined(extents: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int
         yield last
 
 
+def _earliest(pieces: Iterable[tuple[bytes, Place]], repeats: list[tuple[int, int, int]]) -> list[tuple[bytes, Place]]:
+    """The earliest of equal pieces; the extents of the others are added to ``repeats``."""
+    earliest: dict[bytes, Place] = {}
+    found = []
+    for piece, new in pieces:
+        old = earliest.setdefault(piece, new)
+        if new[:2] < old[:2]:
+            earliest[piece], new, old = new, old, new
+        if new[:2] > old[:2]:
+            repeats.append((new[2], new[1], new[4]))
+        elif new is not old:  # rows with the same key: neither comes first
+            found.append((piece, new))
+    return found + list(earliest.items())
+
+
+def _pieces(batch: pa.RecordBatch, bitmaps: np.ndarray) -> Iterator[tuple[bytes, Place]]:
+    """The pieces around repeated anchors."""
+    often, differ, crowded = bitmaps
+    keys, rows = batch.column("key").to_pylist(), batch.column("row").to_pylist()
+    for text, valid, parts in _chunks(_bytes_of(batch)):
+        anchors, first, last, at = find_anchors(np.frombuffer(text, np.uint8), valid)
+        some = _has(often, anchors)
+        anchors, first, last, at = anchors[some], first[some], last[some], at[some]
+        owner = np.searchsorted([p for p, _, _ in parts], first, side="right") - 1
+        for a, i, j, p, o, d, c in zip(
+                anchors.view(np.int64).tolist(), first.tolist(), (last + SPAN).tolist(), at.tolist(),
+                owner.tolist(), _has(differ, anchors).tolist(), _has(crowded, anchors).tolist(), strict=True):
+            place, document, offset = parts[o]
+            start = i - place + offset
+            yield text[i:j], (keys[document], start, rows[document], a, start + j - i, p - i, d, c)
+
+
+def _strings(pieces: list[tuple[bytes, Place]]) -> Iterator[tuple[bytes, Place]]:
+    """Each string of the pieces, as a piece of its own."""
+    for piece, (key, start, row, anchor, _, _, differ, crowded) in pieces:
+        for i in range(len(piece) - SPAN + 1):
+            yield piece[i:i + SPAN], (key, start + i, row, anchor, start + i + SPAN, 0, differ, crowded)
+
+
+def _piece_batch(table: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int64()] * 6 + [pa.int32(), pa.binary()]
+    return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*table, strict=True), kinds, strict=True)],
+                           [c.split()[0] for c in PIECES.split(", ")])
+
+
 def _gather(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Arrow function: texts -> pieces around repeated anchors.
 
     Of equal pieces in a slice the earliest goes on; the others repeat it as
     a whole, so only their extents are passed on, without a ``lead``. That keeps
     what a very common passage sends to one place small. Where an anchor lies
-    in equal pieces everywhere, the piece itself is left out.
+    in equal pieces everywhere, the piece itself is left out. Where it has a
+    crowd of different ones, their strings go on in the same way, each under
+    its own hash.
     """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often, differ = shared.value
         for batch in _slices(batches):
-            keys, rows = batch.column("key").to_pylist(), batch.column("row").to_pylist()
-            earliest: dict[bytes, tuple] = {}
-            found: list[tuple] = []
             repeats: list[tuple[int, int, int]] = []
-            for text, valid, parts in _chunks(_bytes_of(batch)):
-                anchors, first, last, at = find_anchors(np.frombuffer(text, np.uint8), valid)
-                some = _has(often, anchors)
-                anchors, first, last, at = anchors[some], first[some], last[some], at[some]
-                owner = np.searchsorted([p for p, _, _ in parts], first, side="right") - 1
-                for a, i, j, p, o, d in zip(
-                        anchors.view(np.int64).tolist(), first.tolist(), (last + SPAN).tolist(), at.tolist(),
-                        owner.tolist(), _has(differ, anchors).tolist(), strict=True):
-                    place, document, offset = parts[o]
-                    piece, start = text[i:j], i - place + offset
-                    new = (keys[document], start, rows[document], a, start + j - i, p - i, d)
-                    old = earliest.setdefault(piece, new)
-                    if new[:2] < old[:2]:
-                        earliest[piece], new, old = new, old, new
-                    if new[:2] > old[:2]:
-                        repeats.append((new[2], new[1], new[4]))
-                    elif new is not old:  # rows with the same key: neither comes first
-                        found.append((new, piece))
-            found += [(new, piece) for piece, new in earliest.items()]
-            table = [(a, key, row, start, end, lead, piece if d else None)
-                     for (key, start, row, a, end, lead, d), piece in found]
-            table += [(row, None, row, start, end, None, None) for row, start, end in _joined(repeats)]
+            found = _earliest(_pieces(batch, shared.value), repeats)
+            table = [(a, 0, key, row, start, end, lead, piece if differ else None)
+                     for piece, (key, start, row, a, end, lead, differ, crowded) in found if not (differ and crowded)]
+            crowds = sorted((f for f in found if f[1][6] and f[1][7]), key=lambda f: f[1][3])
+            for i in range(0, len(crowds), CROWD_PIECES):
+                strings = []
+                for string, (key, start, row, _, end, lead, _, _) in _earliest(
+                        _strings(crowds[i:i + CROWD_PIECES]), repeats):
+                    anchor, mark = np.frombuffer(xxhash.xxh3_128_digest(string), np.int64).tolist()
+                    strings.append((anchor, mark, key, row, start, end, lead, None))
+                yield _piece_batch(strings)
+                repeats = list(_joined(repeats))
+            table += [(row, 0, None, row, start, end, None, None) for row, start, end in _joined(repeats)]
             if table:
-                kinds = [pa.int64()] * 5 + [pa.int32(), pa.binary()]
-                yield pa.record_batch(
-                    [pa.array(c, k) for c, k in zip(zip(*table, strict=True), kinds, strict=True)],
-                    [c.split()[0] for c in PIECES.split(", ")])
+                yield _piece_batch(table)
 
     return gather
 
@@ -248,47 +289,57 @@ def repeated_strings(pieces: list[bytes], lead: np.ndarray, age: np.ndarray) ->
     return repeated
 
 
-def _merged(table: pa.Table) -> Iterator[pa.RecordBatch]:
+def _merged(table: pa.Table) -> pa.RecordBatch:
     """Repeated extents among all pieces of some anchors."""
-    anchor, key, row, start, end, lead = (table[c].to_numpy() for c in table.column_names[:6])
+    key, row, start, lead = (table[c].to_numpy() for c in ("key", "row", "start", "lead"))
     by_age = np.lexsort((start, key))
     later = (np.diff(key[by_age]) != 0) | (np.diff(start[by_age]) != 0)
     age = np.empty(len(key), np.int64)
     age[by_age] = np.append(0, np.cumsum(later))
-    alike = table["piece"].is_null().to_numpy()
-    if alike.any():
-        starts = np.flatnonzero(np.append(True, np.diff(anchor[alike]) != 0))
-        oldest = np.repeat(np.minimum.reduceat(age[alike], starts), np.diff(np.append(starts, alike.sum())))
-        again = np.flatnonzero(alike)[age[alike] > oldest]
-        yield pa.record_batch([pa.array(c[again]) for c in (row, start, end)], ["row", "start", "end"])
-    differ = np.flatnonzero(~alike)
-    if len(differ):
-        row, start, lead = row[differ], start[differ], lead[differ].astype(np.int64)
-        repeated = repeated_strings(table["piece"].drop_null().to_pylist(), lead, age[differ])
-        change = np.diff(np.pad(repeated, ((0, 0), (1, 1))).astype(np.int8), axis=1)
-        (piece, first), (_, after) = np.nonzero(change == 1), np.nonzero(change == -1)
-        origin = start[piece] + lead[piece] - (PLACES - 1)
-        yield pa.record_batch([pa.array(row[piece]), pa.array(origin + first), pa.array(origin + after - 1 + SPAN)],
-                              ["row", "start", "end"])
+    lead = lead.astype(np.int64)
+    repeated = repeated_strings(table["piece"].to_pylist(), lead, age)
+    change = np.diff(np.pad(repeated, ((0, 0), (1, 1))).astype(np.int8), axis=1)
+    (piece, first), (_, after) = np.nonzero(change == 1), np.nonzero(change == -1)
+    origin = start[piece] + lead[piece] - (PLACES - 1)
+    return pa.record_batch([pa.array(row[piece]), pa.array(origin + first), pa.array(origin + after - 1 + SPAN)],
+                           ["row", "start", "end"])
+
+
+def _later(batch: pa.RecordBatch, oldest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the sorted pieces that are equal as a whole aren't the earliest, and the last one's earliest.
+
+    ``oldest`` is what the batch before gave: anchor, mark, key and start.
+    """
+    places = np.column_stack([batch.column(c).to_numpy() for c in ("anchor", "mark", "key", "start")])
+    places = np.concatenate([oldest, places])
+    new = np.append(True, (places[1:, :2] != places[:-1, :2]).any(axis=1))
+    first = places[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
+    return (places != first).any(axis=1)[len(oldest):], first[-1:]
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pieces sorted by anchor -> repeated extents (row, start, end)."""
+    """Pieces sorted by anchor, mark and age -> repeated extents (row, start, end)."""
     held: list[pa.RecordBatch] = []
+    oldest = np.empty((0, 4), np.int64)
     for batch in batches:
         known = batch.filter(batch.column("lead").is_null())
         if known.num_rows:
             yield known.select(["row", "start", "end"])
-        held.append(batch.filter(batch.column("lead").is_valid()))
+        batch = batch.filter(batch.column("lead").is_valid())
+        whole = batch.filter(batch.column("piece").is_null())
+        if whole.num_rows:
+            again, oldest = _later(whole, oldest)
+            yield whole.filter(pa.array(again)).select(["row", "start", "end"])
+        held.append(batch.filter(batch.column("piece").is_valid()))
         if sum(b.num_rows for b in held) >= ROWS:
             table = pa.Table.from_batches(held)
             edges = np.flatnonzero(np.diff(table["anchor"].to_numpy())) + 1
-            whole = int(edges[-1]) if len(edges) else 0  # the last anchor may go on in the next batch
-            held = table.slice(whole).to_batches()
-            if whole:
-                yield from _merged(table.slice(0, whole))
+            ready = int(edges[-1]) if len(edges) else 0  # the last anchor may go on in the next batch
+            held = table.slice(ready).to_batches()
+            if ready:
+                yield _merged(table.slice(0, ready))
     if sum(b.num_rows for b in held):
-        yield from _merged(pa.Table.from_batches(held))
+        yield _merged(pa.Table.from_batches(held))
 
 
 def _without(texts: pa.Array, extents: pa.Array) -> pa.Array:
@@ -310,20 +361,21 @@ def _without(texts: pa.Array, extents: pa.Array) -> pa.Array:
                                       ["n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def remove_repeats(docs: DataFrame, key: str, text: str) -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str, text: str, most_pieces: int = ROWS) -> DataFrame:
     """Per row of ``docs``, the UTF-8 bytes left without strings of SPAN bytes that occur earlier.
 
     Earlier means in a row with a smaller ``key`` (a whole number; null comes
     last) or further ahead in a row with the same key. Returns ``key``,
     n_bytes, n_removed, n_spans (removed runs) and ``kept``, which may cut a
     character. Null counts as empty; repeated rows get the same result.
+    Anchors with over ``most_pieces`` pieces are compared string by string.
     """
     row = F.xxhash64(F.col(key), F.col(text), F.length(text)).alias("row")
     last = F.lit((1 << 63) - 1)
     texts = docs.select(F.coalesce(F.col(key).cast("long"), last).alias("key"), row, F.col(text).alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(repeated_anchors(texts))
+    shared = docs.sparkSession.sparkContext.broadcast(repeated_anchors(texts, most_pieces))
     pieces = texts.mapInArrow(_gather(shared), PIECES)
-    extents = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+    extents = pieces.repartition("anchor").sortWithinPartitions("anchor", "mark", "key", "start").mapInArrow(
         _merge, "row long, start long, end long")
     extents = written(extents.groupBy("row").agg(
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("extents")), "repeated-extents")
