@@ -32,6 +32,10 @@ MOST_MARKS_PER_WORD = 0.3
 # Lines of so many words or more are checked for repetition (few distinct words, words said twice) and shouting.
 LONG_LINE = 8
 LEAST_DISTINCT = 0.3
+# Words among which distinct ones are counted; their share falls with length in any text.
+STRETCH = 200
+# Share of a line's words that may lie in stretches with few distinct ones.
+MOST_MONOTONOUS = 0.5
 MOST_DOUBLED = 0.3
 MOST_UPPER = 0.7
 # Site notices that don't belong to a text, by their opening words.
@@ -63,6 +67,12 @@ def repeated_words(text: str) -> tuple[int, int]:
     return len(words), int((np.cumsum(edges)[:-1] > 0).sum())
 
 
+def _monotonous(words: list[str]) -> bool:
+    """Whether most words lie in stretches of STRETCH words with few distinct ones."""
+    stretches = (words[i:i + STRETCH] for i in range(0, len(words), STRETCH))
+    return sum(len(s) for s in stretches if len(set(s)) < LEAST_DISTINCT * len(s)) > MOST_MONOTONOUS * len(words)
+
+
 def line_fails(line: str) -> bool:
     """Whether a line breaks a punctuation, navigation, repetition or boilerplate rule."""
     words = line.split()
@@ -74,7 +84,7 @@ def line_fails(line: str) -> bool:
     if line.count("!") > MOST_MARKS_PER_WORD * n and n > 2:
         return True
     if n >= LONG_LINE:
-        if len(set(words)) < LEAST_DISTINCT * n or sum(map(eq, words, words[1:])) > MOST_DOUBLED * n:
+        if _monotonous(words) or sum(map(eq, words, words[1:])) > MOST_DOUBLED * n:
             return True
         letters = sum(map(str.isalpha, line))
         if letters and sum(map(str.isupper, line)) > MOST_UPPER * letters:
