@@ -43,6 +43,11 @@ BOILERPLATE = re.compile(
     r"(?i)^\W*(all rights reserved|copyright\b|©|terms (of|and) |privacy policy|cookie (policy|settings)|"
     r"(this (site|website) uses|we use|accept) cookies|sign (in|up)\b|log ?in\b|subscribe\b|"
     r"click here|read more|share (this|on)\b|enable javascript|skip to (main )?content)")
+SENTENCE_END = re.compile(r"(?<=[.!?])\s+|(?<=[。！？])")
+# Characters that a notice can have in one sentence; text may lack sentence marks.
+LONGEST_NOTICE = 200
+# Share of a line that notices may take up.
+MOST_NOTICE = 0.5
 
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
@@ -73,6 +78,14 @@ def _monotonous(words: list[str]) -> bool:
     return sum(len(s) for s in stretches if len(set(s)) < LEAST_DISTINCT * len(s)) > MOST_MONOTONOUS * len(words)
 
 
+def _is_notice(line: str) -> bool:
+    """Whether a line begins with a site notice and consists mostly of such."""
+    if not BOILERPLATE.match(line):
+        return False
+    notices = (min(len(s), LONGEST_NOTICE) for s in SENTENCE_END.split(line) if BOILERPLATE.match(s))
+    return sum(notices) > MOST_NOTICE * len(line)
+
+
 def line_fails(line: str) -> bool:
     """Whether a line breaks a punctuation, navigation, repetition or boilerplate rule."""
     words = line.split()
@@ -89,7 +102,7 @@ def line_fails(line: str) -> bool:
         letters = sum(map(str.isalpha, line))
         if letters and sum(map(str.isupper, line)) > MOST_UPPER * letters:
             return True
-    return bool(BOILERPLATE.match(line))
+    return _is_notice(line)
 
 
 def judge(text: str | None) -> tuple[int, int, int, int, int, bool, str]:
