@@ -4,7 +4,8 @@ A page is read as words and tags. Words score by the kind of element around
 them, tags cost; the weights are learned from pages that mark their own
 article. One pass finds the run of blocks with the highest sum. Inside the
 run, elements that say they are something else (menus, adverts, forms,
-notices, comments) are left out.
+notices, comments) are left out. A wrapper around the article or most of the
+page can say so too, by one word in its class; it is not believed.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,6 +42,11 @@ BLOCKS = set(
 CONTAINERS = set("article aside blockquote body div footer form header li main nav section table td th ul ol".split())
 # What an element is when it isn't part of the article: by its tag, or by a word in its class, id or role.
 OTHER_TAGS = set("nav aside footer form menu dialog button fieldset".split())
+# Those of them that can be wrapped around a whole page.
+WRAPPERS = {"form", "fieldset"}
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+# Share of a page's words that a marked article has at least, besides headings; less is a byline or the like.
+LEAST_ARTICLE = 0.1
 OTHER_NAMES = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer form header login masthead menu modal nav navbar navigation "
@@ -55,31 +62,81 @@ TAG_BOUNDS, NEW_TAG = (-1.5, -0.05), -0.3
 Block = tuple[str, str, list[str], bool, bool]
 
 
+class Element(NamedTuple):
+    """An open element: what it lies in that isn't part of the article, by number, and whether in a marked article.
+
+    Numbers below 0 are of elements that can't be wrappers.
+    """
+
+    tag: str
+    others: tuple[int, ...]
+    marked: bool
+
+
+OUTSIDE = Element("", (), False)
+
+
+def _named_other(attributes: str) -> bool:
+    return any(OTHER_NAMES & {w.lower() for w in NAME_PARTS.findall("".join(values))}
+               for _, *values in ATTRIBUTE.findall(attributes))
+
+
 def _is_other(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in OTHER_TAGS or (tag == "header" and not in_article):
         return True
     if tag in ARTICLE or tag in ("body", "html") or "=" not in attributes:
         return False
-    for _, *values in ATTRIBUTE.findall(attributes):
-        if OTHER_NAMES & {w.lower() for w in NAME_PARTS.findall("".join(values))}:
-            return not (in_article and tag == "header")
-    return False
+    return not (in_article and tag == "header") and _named_other(attributes)
+
+
+def _inside(parent: Element, tag: str, attributes: str, number: int) -> Element:
+    """The element that ``tag`` opens in ``parent``. An article ends what its wrappers say, unless it says so itself."""
+    others = parent.others
+    if tag in ARTICLE:
+        if others and not parent.marked and not _named_other(attributes):
+            others = tuple(o for o in others if o < 0)
+    elif _is_other(tag, attributes, parent.marked):
+        others += (-number if tag in OTHER_TAGS - WRAPPERS or tag == "header" else number,)
+    return Element(tag, others, parent.marked or tag in ARTICLE)
 
 
-def blocks_of(page: str) -> Iterator[Block]:
-    """The page's blocks of text in order; malformed markup is read as far as it goes."""
-    stack: list[tuple[str, bool, bool]] = []  # tag, left out, inside a marked article
+def blocks_of(page: str) -> list[Block]:
+    """The page's blocks of text in order; malformed markup is read as far as it goes.
+
+    Wrappers that hold most of the page's words are not left out, unless an article is marked outside of them.
+    """
+    found = list(_read(page))
+    words: Counter[int] = Counter()
+    total = article = 0
+    for text, context, _, others, marked in found:
+        if min(others, default=0) < 0:
+            continue
+        n = text.count(" ") + 1
+        total += n
+        if marked and not others and context not in HEADINGS:
+            article += n
+        for other in others:
+            words[other] += n
+    wrappers = {o for o, n in words.items() if n > total / 2 and article < LEAST_ARTICLE * total}
+    return [(text, "other" if left_out else context, tags, left_out, marked)
+            for text, context, tags, others, marked in found
+            for left_out in [not wrappers.issuperset(others)]]
+
+
+def _read(page: str) -> Iterator[tuple[str, str, list[str], tuple[int, ...], bool]]:
+    """Blocks with the numbers of the elements around them that say they aren't part of the article."""
+    stack: list[Element] = []
     pieces: list[str] = []
     tags: list[str] = []
     at, end = 0, len(page)
 
-    def block() -> Iterator[Block]:
+    def block() -> Iterator[tuple[str, str, list[str], tuple[int, ...], bool]]:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            _, other, marked = stack[-1] if stack else ("", False, False)
-            context = "other" if other else next((t for t, _, _ in reversed(stack) if t in BLOCKS or t == "a"), "")
-            yield text, context, tags.copy(), other, marked
+            _, others, marked = stack[-1] if stack else OUTSIDE
+            context = next((e.tag for e in reversed(stack) if e.tag in BLOCKS or e.tag == "a"), "")
+            yield text, context, tags.copy(), others, marked
             tags.clear()
 
     while at < end:
@@ -115,14 +172,13 @@ def blocks_of(page: str) -> Iterator[Block]:
                     break
                 if stack[i][0] in CONTAINERS:
                     break
-        _, other, marked = stack[-1] if stack else ("", False, False)
-        stack.append((tag, other or _is_other(tag, found[3], marked), marked or tag in ARTICLE))
+        stack.append(_inside(stack[-1] if stack else OUTSIDE, tag, found[3], at))
     yield from block()
 
 
 def features(page: str | None) -> Counter[tuple[str, bool]]:
     """How often each kind of word and tag lies inside and outside the marked article; empty without one."""
-    blocks = list(blocks_of(page or ""))
+    blocks = blocks_of(page or "")
     seen: Counter[tuple[str, bool]] = Counter()
     if any(marked for *_, marked in blocks):
         for text, context, tags, other, marked in blocks:
@@ -162,7 +218,7 @@ def learn_weights(pages: DataFrame, key: str, page: str) -> dict[str, float]:
 
 def extract(page: str | None, weights: dict[str, float]) -> str:
     """The main text: blocks joined by line feeds; empty if no block scores above 0."""
-    blocks = list(blocks_of(page or ""))
+    blocks = blocks_of(page or "")
     best, chosen, score, start = 0.0, (0, 0), 0.0, 0
     for i, (text, context, tags, _, _) in enumerate(blocks):
         score += sum(weights.get(f"tag {t}", NEW_TAG) for t in tags)
