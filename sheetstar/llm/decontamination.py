@@ -119,8 +119,8 @@ def _marked(texts: DataFrame, short: list[int], bitmap: Column | None) -> DataFr
 def _benchmark_marks(benchmark: DataFrame, item: str, text: str) -> tuple[DataFrame, list[int]]:
     """Distinct marks with the items that hold them, and the lengths of items below SPAN words."""
     items = written(
-        benchmark.select(F.col(item).cast("string").alias("item"), _word_hashes(F.col(text)).alias("hashes"))
-        .where("item is not null"), "benchmark-words")
+        benchmark.select(F.col(item).cast("string").alias("item"), _word_hashes(F.col(text)).alias("hashes")),
+        "benchmark-words")
     lengths = items.select(F.size("hashes").alias("n")).where(F.col("n").between(1, SPAN - 1)).distinct()
     short = sorted(r["n"] for r in lengths.collect())  # nine values at most
     marks = _marked(items, short, None).select("item", F.inline_outer("marks")).where(
@@ -146,7 +146,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     Returns one row per row of ``docs``: its ``key``, ``text_hash``, n_words,
     n_hit and items (array of the ids found, as sorted strings). Null and
     empty texts have no words; rows with equal key and text get equal results;
-    items with a null id are ignored, items with equal ids count once.
+    items with a null id count as hits but aren't listed, items with equal ids
+    are listed once.
     """
     items, short = _benchmark_marks(benchmark, item, item_text)
     few = items.limit(BROADCAST_MARKS + 1).count() <= BROADCAST_MARKS

@@ -93,3 +93,14 @@ def test_contamination_equals_a_search_for_every_window(spark):
     assert sorted(r["doc_id"] for r in clean.collect()) == sorted(i for i, _, hit, _ in expected if not hit)
     assert decontamination.find_contamination(docs.limit(0), benchmark).count() == 0
     assert decontamination.drop_contaminated(docs, benchmark.limit(0)).count() == len(texts)
+
+
+def test_benchmark_item_without_id_is_a_hit(spark):
+    passage = " ".join(f"word{i}" for i in range(20))
+    docs = spark.createDataFrame([(1, f"before {passage} after"), (2, "nothing of it"), (3, "a short item")],
+                                 "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, passage), (None, "short item"), ("b", "short item")],
+                                      "item_id string, text string")
+    found = {r["doc_id"]: (r["n_hit"], r["items"]) for r in decontamination.find_contamination(docs, benchmark).collect()}
+    assert found == {1: (20, []), 2: (0, []), 3: (2, ["b"])}
+    assert [r["doc_id"] for r in decontamination.drop_contaminated(docs, benchmark).collect()] == [2]
