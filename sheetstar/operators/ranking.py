@@ -17,6 +17,15 @@ from pyspark.sql import types as T
 RANK_BUCKETS = 512
 
 
+def free_name(df: DataFrame, stem: str) -> str:
+    """A column name starting with ``stem`` that ``df`` does not use yet."""
+    used = {c.lower() for c in df.columns}
+    name = stem
+    while name.lower() in used:
+        name += "_"
+    return name
+
+
 def dense_ids(df: DataFrame, order_col: str, id_col: str,
               buckets: int = RANK_BUCKETS) -> DataFrame:
     """Add ``id_col``: 1..n following ``order_col``, whose values must be unique.
@@ -24,6 +33,7 @@ def dense_ids(df: DataFrame, order_col: str, id_col: str,
     ``df`` should be materialised (checkpointed or stored) because it is
     read more than once.
     """
+    bucket, before = free_name(df, "_bucket"), free_name(df, "_before")
     probabilities = [i / buckets for i in range(1, buckets)]
     edges = df.agg(
         F.percentile_approx(order_col, probabilities, 10_000).alias("edges")
@@ -31,17 +41,11 @@ def dense_ids(df: DataFrame, order_col: str, id_col: str,
     edge_array = F.array(*[F.lit(e) for e in sorted(set(edges or ()))]).cast(
         T.ArrayType(df.schema[order_col].dataType))
     bucketed = df.withColumn(
-        "_bucket", F.size(F.filter(edge_array, lambda e: e < F.col(order_col)))
+        bucket, F.size(F.filter(edge_array, lambda e: e < F.col(order_col)))
     )
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    counts = bucketed.groupBy(bucket).agg(F.count(F.lit(1)).alias(before))
     offsets = counts.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy("_bucket")) - F.col("_n")).alias("_offset"),
-    )
-    within = Window.partitionBy("_bucket").orderBy(F.col(order_col))
-    return (
-        bucketed.withColumn("_rank", F.row_number().over(within))
-        .join(F.broadcast(offsets), "_bucket")
-        .withColumn(id_col, (F.col("_offset") + F.col("_rank")).cast("long"))
-        .drop("_bucket", "_rank", "_offset")
-    )
+        bucket, (F.sum(before).over(Window.orderBy(bucket)) - F.col(before)).alias(before))
+    rank = F.row_number().over(Window.partitionBy(bucket).orderBy(order_col))
+    ranked = bucketed.join(F.broadcast(offsets), bucket)
+    return ranked.withColumn(id_col, (F.col(before) + rank).cast("long")).drop(bucket, before)
