@@ -11,11 +11,14 @@ from sheetstar.llm import (
     line_quality,
     main_text,
     mixing,
+    packing,
+    periodic_runs,
     repeats,
     secret_scan,
     sharding,
     simhash,
     token_counts,
+    whitening,
 )
 from sheetstar.session import read_table
 
@@ -23,6 +26,8 @@ SHARDS = 16
 # Weights of the sources in code point order, over and over.
 SOURCE_WEIGHTS = (5, 2, 1)
 SHINGLE, BIT_BUDGET = 4, 4
+# Token that ends every packed document.
+END_ID = 2
 
 
 def weight_of_source(place: int) -> float:
@@ -122,3 +127,40 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = docs.select("doc_id", held_out.alias("held_out"),
                         language_id.language(F.col("text"), samples).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 16 whitened components of every embedding, one row per component."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    white, fitted = whitening.whiten(vectors, "embedding")
+    parts = white.select("vec_id", F.col("deviation").try_cast("long").alias("deviation"), F.posexplode("whitened"))
+    explained = F.element_at(F.array(*map(F.lit, fitted.explained)).cast("array<double>"), F.col("pos") + 1)
+    return parts.select(
+        "vec_id", (F.col("pos") + 1).alias("component"), F.lit(fitted.rows).cast("long").alias("n"), "deviation",
+        F.col("col").alias("whitened"), explained.alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"))
+
+
+def find_periodic_runs(docs: DataFrame) -> DataFrame:
+    """Per document (doc_id, text): its longest run, and digests of all runs and of the text without them."""
+    longest = F.element_at(F.array_sort("runs", lambda a, b: F.when(
+        a["length"] != b["length"], F.signum(b["length"] - a["length"])).when(
+        a["start"] != b["start"], F.signum(a["start"] - b["start"])).otherwise(
+        F.signum(a["period"] - b["period"])).cast("int")), 1)
+    listed = F.array_join(F.transform(
+        "runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return periodic_runs.mark_runs(docs).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.when(F.size("runs") > 0, longest).alias("longest"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    ).select(
+        "doc_id", "n_runs", "longest.start", "longest.length", "longest.period",
+        F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        "runs_sha256", "collapsed_sha256")
+
+
+def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the tokens of every document go in sequences of 4096."""
+    pieces = packing.pack_documents(
+        read_table(spark, data_dir, "documents"), "doc_id", "text", packing.read_tokenizer(), END_ID)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
