@@ -31,6 +31,10 @@ WINDOW = 4096
 SHARD_TOKENS = 1 << 21
 # Words whose tokens a task remembers, and the longest of them in bytes.
 CACHED_WORDS, LONGEST_CACHED = 1 << 19, 64
+# A control character that text hardly ever has; it parts words that are encoded together.
+MARK, WORDS_AT_ONCE = "\x01", 200
+# Rows whose words are held at once.
+ROWS_AT_ONCE = 256
 # BM25: how soon repeated terms saturate, and how much a document's length counts.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 # Neighbours ranked at a time.
@@ -45,6 +49,23 @@ def _encoder(model: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
     return tokenizer, {}
 
 
+def _encode_words(words: list[str], tokenizer: Tokenizer, kind: np.dtype) -> Iterator[bytes]:
+    """The ids of each word. Words are encoded a few hundred at a time with a mark between them."""
+    mark = tokenizer.encode(MARK, add_special_tokens=False).ids
+    groups = [words[i:i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
+    lines = tokenizer.encode_batch_fast([f" {MARK} ".join(g) for g in groups], add_special_tokens=False)
+    for group, line in zip(groups, lines, strict=True):
+        ids = np.array(line.ids, kind)
+        ends = np.flatnonzero(ids == mark[0])
+        if len(mark) == 1 and len(ends) == len(group) - 1:
+            packed, size = ids.tobytes(), kind.itemsize
+            starts = [0, *((ends + 1) * size).tolist()]
+            yield from map(packed.__getitem__, map(slice, starts, [*(ends * size).tolist(), len(packed)]))
+        else:  # a word holds the mark itself
+            for encoded in tokenizer.encode_batch_fast(group, add_special_tokens=False):
+                yield np.array(encoded.ids, kind).tobytes()
+
+
 def encode(texts: list[str | None], model: str, kind: np.dtype) -> list[bytes]:
     """Token ids of whole texts as numbers of type ``kind``; null has none.
 
@@ -55,9 +76,8 @@ def encode(texts: list[str | None], model: str, kind: np.dtype) -> list[bytes]:
     if len(known) > CACHED_WORDS:
         known.clear()
     rows = [(t or "").encode().split() for t in texts]
-    new = list({w for words in rows for w in words if w not in known})
-    encoded = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-    known.update((w, np.array(e.ids, kind).tobytes()) for w, e in zip(new, encoded, strict=True))
+    new = [w for w in set().union(*rows) if w not in known]
+    known.update(zip(new, _encode_words([w.decode() for w in new], tokenizer, kind), strict=True))
     ids = [b"".join(map(known.__getitem__, words)) for words in rows]
     for word in new:
         if len(word) > LONGEST_CACHED:
@@ -211,7 +231,8 @@ def pack_documents(docs: DataFrame, key: str, text: str, model: str, end_id: int
 
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
-        return pa.array([ids + end for ids in encode(texts.to_pylist(), shared.value, kind)], pa.binary())
+        parts = (texts.slice(i, ROWS_AT_ONCE).to_pylist() for i in range(0, len(texts), ROWS_AT_ONCE))
+        return pa.array([ids + end for part in parts for ids in encode(part, shared.value, kind)], pa.binary())
 
     tokens = written(docs.select(F.col(key).alias("key"), encoded(F.col(text)).alias("ids")), "tokens")
     size = tokens.agg(F.count(F.lit(1)), F.sum(F.octet_length("ids"))).first()

@@ -20,7 +20,7 @@ def model():
 def texts():
     rng = random.Random(4)
     made = [" ".join(rng.choices(SUBJECTS[i % 3].split(), k=rng.randint(1, 60))) for i in range(300)]
-    return made + [None, "", "  \n", "Don't STOP!! 123  café 中文\x1cend", "word " * 5000, "x" * 3000] + made[:30]
+    return made + [None, "", "  \n", "Don't STOP!! 123  café 中文\x1cend", "a\x01b \x01 c", "word " * 5000, "x" * 3000] + made[:30]
 
 
 @pytest.mark.parametrize("shard_tokens", [700, 1 << 21])
