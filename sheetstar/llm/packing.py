@@ -28,11 +28,13 @@ from sheetstar.llm.tables import written
 TOKENIZER = "word_bpe_49k.json"
 WINDOW = 4096
 # Tokens of one index shard; a longer document has a shard by itself.
-SHARD_TOKENS = 1 << 21
+SHARD_TOKENS = 1 << 20
 # Words whose tokens a task remembers, and the longest of them in bytes.
 CACHED_WORDS, LONGEST_CACHED = 1 << 19, 64
 # A control character that text hardly ever has; it parts words that are encoded together.
 MARK, WORDS_AT_ONCE = "\x01", 200
+# Punctuation that closes words; an apostrophe may begin a token with the letters after it.
+CLOSING = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 # Rows whose words are held at once.
 ROWS_AT_ONCE = 256
 # BM25: how soon repeated terms saturate, and how much a document's length counts.
@@ -69,17 +71,24 @@ def _encode_words(words: list[str], tokenizer: Tokenizer, kind: np.dtype) -> Ite
 def encode(texts: list[str | None], model: str, kind: np.dtype) -> list[bytes]:
     """Token ids of whole texts as numbers of type ``kind``; null has none.
 
-    White space must be a border between words to the tokenizer, and nothing
-    else. So each word is encoded once and remembered.
+    The tokenizer must ignore case, drop white space, and never join tokens
+    across white space or between a letter and the punctuation after it. So
+    each word is encoded once, apart from what closes it, and remembered.
     """
     tokenizer, known = _encoder(model)
     if len(known) > CACHED_WORDS:
         known.clear()
-    rows = [(t or "").encode().split() for t in texts]
+    # Bytes are lower-cased and split by ASCII rules only.
+    rows = [(t or "").encode().lower().split() for t in texts]
     new = [w for w in set().union(*rows) if w not in known]
-    known.update(zip(new, _encode_words([w.decode() for w in new], tokenizer, kind), strict=True))
+    stems = [w.rstrip(CLOSING) for w in new]
+    closed = {w: (s, w[len(s):]) for w, s in zip(new, stems, strict=True) if len(s) < len(w) and s.isalpha()}
+    parts = {p for pair in closed.values() for p in pair}.union(w for w in new if w not in closed)
+    plain = [w for w in parts if w not in known]
+    known.update(zip(plain, _encode_words([w.decode() for w in plain], tokenizer, kind), strict=True))
+    known.update((w, known[stem] + known[end]) for w, (stem, end) in closed.items())
     ids = [b"".join(map(known.__getitem__, words)) for words in rows]
-    for word in new:
+    for word in {*new, *plain}:
         if len(word) > LONGEST_CACHED:
             del known[word]
     return ids
