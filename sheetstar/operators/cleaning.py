@@ -57,8 +57,7 @@ def clean_sheet(sheet: DataFrame, layout: SheetLayout) -> DataFrame:
     filter then touches just the key and date columns, which the Parquet
     reader can prune and push down.
     """
-    keyed = sheet.filter(F.col(f"`{layout.key}`").isNotNull())
-    return with_country_and_date(keyed, layout).filter(F.col("report_date").isNotNull())
+    return filter_valid_dates(with_country_and_date(drop_null_keys(sheet, layout), layout))
 
 
 def quarantine(sheet: DataFrame, layout: SheetLayout) -> DataFrame:

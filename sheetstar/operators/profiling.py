@@ -16,7 +16,9 @@ from sheetstar.functions.dates import with_report_date, with_report_date_format
 from sheetstar.functions.text import normalize_key
 from sheetstar.operators.cleaning import any_cell_filled, clean_sheet
 from sheetstar.operators.headers import SheetLayout, lookup_layout, sheet_layout
-from sheetstar.operators.scoring import metric_scores, scored_cells
+from sheetstar.operators.ranking import free_name
+from sheetstar.operators.scoring import metric_scores, score_wide, scored_cells
+from sheetstar.operators.sequence import numbered, previous_row
 from sheetstar.operators.star import Star, small_side
 
 _SNAPSHOT_DAY = r"dt=(\d{4}-\d{2}-\d{2})"
@@ -152,6 +154,48 @@ def report_revisions(clean: DataFrame, layout: SheetLayout) -> DataFrame:
     return reports.select("country", "report_date", F.inline(per_metric)).filter(F.col("n_distinct_scores") >= 2)
 
 
+def current_ratings(clean: DataFrame, layout: SheetLayout) -> DataFrame:
+    """One row per country: latest_report_date, n_rated and the current score of every metric.
+
+    A metric's current score is that of its latest rated cell by report date,
+    then file time, then row_id. Each metric is settled on its own, all in one
+    aggregation, so a report that rates few metrics hides no older rating.
+    """
+    metrics = [m.column for m in layout.metrics]
+    scored = score_wide(clean, layout)
+    when = F.struct("report_date", "file_time", "row_id")
+    latest = [F.max_by(F.col(f"`{c}`"), F.when(F.col(f"`{c}`") > 0, when)).alias(c) for c in metrics]
+    rows = scored.groupBy("country").agg(F.max("report_date").alias("latest_report_date"), *latest)
+    rated = F.array_compact(F.array(*[F.col(f"`{c}`") for c in metrics]))
+    return rows.select("country", "latest_report_date", F.size(rated).cast("long").alias("n_rated"),
+                       *[F.col(f"`{c}`") for c in metrics])
+
+
+def score_history(clean: DataFrame, layout: SheetLayout) -> DataFrame:
+    """Every score of every sheet row in its place in the history of its country and metric.
+
+    ``position`` counts the rows of a country and metric by report date, file
+    time and row_id. ``previous_score`` is that of the copy before of the same
+    report. All metrics of a row share both orders, so whole rows are numbered
+    and compared before they are taken apart into metrics.
+    """
+    day = free_name(clean, "_day")
+    rows = clean.select("country", "report_date", "source_file", "file_time", "row_id",
+                        F.to_date("file_time").alias(day), F.array(*metric_scores(layout)).alias("scores"))
+    placed = numbered(rows, ["country"], ["report_date", day], ["file_time", "row_id"], "position")
+    followed = previous_row(placed, ["country", "report_date"], ["file_time", "row_id"], ["scores"], F.col(day))
+    per_metric = F.array(*[F.struct(
+        F.lit(m.code).alias("metric_code"),
+        F.get("scores", F.lit(i)).alias("score_numeric"),
+        F.get("prev_scores", F.lit(i)).alias("previous_score"),
+    ) for i, m in enumerate(layout.ordered_metrics)])
+    return followed.select(
+        "country", "position", "report_date", "source_file",
+        F.col("file_time").cast("timestamp_ntz").alias("file_time"), "row_id", F.inline(per_metric),
+    ).select("country", "metric_code", "position", "report_date", "score_numeric", "previous_score",
+             "source_file", "file_time", "row_id")
+
+
 def late_file_arrivals(sheet: DataFrame) -> DataFrame:
     """Per workbook: snapshot_day, file_time, lag_hours after that midnight, n_rows."""
     per_file = sheet.groupBy("source_file").agg(
@@ -206,7 +250,7 @@ def dashboard_as_of_days(star: Star, sheet: DataFrame) -> DataFrame:
         .filter(F.col("d").isNotNull()).collect()
     )
     if not days:
-        return star.view.sparkSession.createDataFrame(
+        return star.sheet.sparkSession.createDataFrame(
             [], "snapshot_day date, country string, score_moyen double"
         )
     day_array = F.array(*[F.lit(d) for d in days])
@@ -217,7 +261,7 @@ def dashboard_as_of_days(star: Star, sheet: DataFrame) -> DataFrame:
     first_day = F.size(F.filter(day_array, lambda d: d < landed)) + 1
     sheet_with_day = star.sheet.withColumn("_day_idx", first_day)
     dated = Star(sheet_with_day, star.lookup, sheet_layout(sheet_with_day), star.max_broadcast_rows)
-    view = dated.view_with(("_day_idx",))
+    view = dated.ratings_with(("_day_idx",))
     sums = (
         view.filter(F.col("_day_idx") <= n_days)
         .groupBy("country", F.col("_day_idx").alias("day_idx"))

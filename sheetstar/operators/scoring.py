@@ -77,11 +77,7 @@ def scored_cells(rows: DataFrame, layout: SheetLayout, ids: list[str]) -> DataFr
 
 def unpivot_scores(rows: DataFrame, layout: SheetLayout, ids: list[str]) -> DataFrame:
     """Rated cells only (score above 0), without the raw text."""
-    return (
-        scored_cells(rows, layout, ids)
-        .filter(F.col("score_numeric") > 0)
-        .drop("raw")
-    )
+    return filter_scored(scored_cells(rows, layout, ids)).drop("raw")
 
 
 def ratings_long(clean: DataFrame, layout: SheetLayout) -> DataFrame:

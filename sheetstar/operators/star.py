@@ -207,24 +207,35 @@ class Star:
         joined = facts.join(self._dim_country_side, "country")
         return joined.select(*VIEW_COLUMNS, *extra)
 
+    def ratings_with(self, extra: tuple[str, ...] = ()) -> DataFrame:
+        """The rows of ``view_with`` without country_id, from a single scan of the sheet.
+
+        A country's continents are those of its lookup rows, or null without
+        any, so no dimension has to be built first.
+        """
+        carried = tuple(c for c in extra if c != "metric_order")
+        facts = self.cells_with(carried).drop("row_id", "continent")
+        continents = small_side(self.lookup_keyed.distinct(), self.max_broadcast_rows)
+        return enrich(facts, continents).select(*[c for c in VIEW_COLUMNS if c != "country_id"], *extra)
+
+    @cached_property
+    def ratings(self) -> DataFrame:
+        """The dashboard view without country_id, for reports that don't show ids."""
+        return self.ratings_with()
+
     @cached_property
     def view(self) -> DataFrame:
         """The dashboard view: each fact joined to every dimension row of its
         country (k continents give k * k rows per cell)."""
         return self.view_with()
 
-    @cached_property
-    def view_with_order(self) -> DataFrame:
-        """The view plus ``metric_order`` (the metric's id rank), for tie-breaks."""
-        return self.view_with(("metric_order",))
-
     def check_lookup(self, allow_duplicates: bool) -> DataFrame:
         """Duplicate lookup keys; raises unless ``allow_duplicates``."""
         dups = duplicate_lookup_keys(self.lookup_keyed)
         if not allow_duplicates:
-            found = dups.limit(5).collect()
+            found = dups.limit(6).collect()
             if found:
-                keys = ", ".join(repr(r["key"]) for r in found)
+                keys = ", ".join(repr(r["key"]) for r in found[:5]) + (" and more" if len(found) > 5 else "")
                 raise DuplicateLookupKeys(f"lookup keys listed more than once: {keys}")
         return dups
 

@@ -13,7 +13,7 @@ from sheetstar.operators.cleaning import quarantine
 from sheetstar.operators.headers import header_roles, sheet_layout
 from sheetstar.operators.scoring import ratings_long as long_ratings
 from sheetstar.operators.scoring import score_wide
-from sheetstar.operators.star import build_star, duplicate_lookup_keys, small_side
+from sheetstar.operators.star import duplicate_lookup_keys, small_side
 from sheetstar.plans.star_jobs import load_star
 from sheetstar.session import read_spread, read_table
 
@@ -96,6 +96,18 @@ def unmapped_rating_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.unmapped_rating_values(sheet, layout)
 
 
+def country_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current score of every country on every metric, whichever report gave it."""
+    star = load_star(spark, data_dir)
+    return profiling.current_ratings(star.clean, star.layout)
+
+
+def report_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of all report copies in date order, each with the one that it replaced."""
+    star = load_star(spark, data_dir)
+    return profiling.score_history(star.clean, star.layout)
+
+
 def late_file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     sheet, _ = _sheet(spark, data_dir)
     return profiling.late_file_arrivals(sheet)
@@ -121,11 +133,3 @@ def latest_copy_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     star = load_star(spark, data_dir)
     chosen = profiling.report_latest_copies(star.clean).select("row_id")
     return star.sheet.join(small_side(chosen, star.max_broadcast_rows), "row_id", "left_semi")
-
-
-def ratings_star_latest_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """View rows of a star built from the latest copy of each report only."""
-    sheet = latest_copy_sheet(spark, data_dir)
-    lookup = read_table(spark, data_dir, "continent_lookup")
-    return build_star(sheet, lookup).view
-
