@@ -9,12 +9,13 @@ else is built-in JSON (variant), string and conditional expressions.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import pandas as pd
 from pyarrow.fs import FileSystem, FileType
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,29 +67,19 @@ def _is_falsy(v: Column) -> Column:
     )
 
 
-def _last_of_repeated_keys(text: Column) -> Column:
-    """A JSON object whose outermost keys may repeat, as a variant with the last value of each."""
-    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,variant>>", strict)
-    named = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v map<string,variant>", strict)
-    entries = F.map_entries(named["v"])
-    last = F.filter(entries, lambda entry, i: ~F.exists(
-        F.slice(entries, i + F.lit(2), F.size(entries)), lambda later: later["key"] == entry["key"]))
-    return F.when(F.size(listed) == 1, F.to_variant_object(F.map_from_entries(last)))
-
-
 def strict_json(text: Column) -> Column:
     """``text`` as a variant; null unless it is one JSON value and nothing else.
 
     The parser alone stops after the first value. Text that goes on is no
     longer valid, or no longer one element, once it stands inside brackets.
-    It also refuses objects with repeated keys; of those the last one counts.
+    Of repeated keys the last one counts, at every depth; the parser does so
+    by a setting of the session, which this function switches on.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
     one = F.array_size(F.try_variant_get(listed, "$", "array<variant>")) == 1
-    return F.when(one & named.isNotNull(), F.try_parse_json(text)).when(
-        text.rlike(r"^\s*\{"), _last_of_repeated_keys(text))
+    return F.when(one & named.isNotNull(), F.try_parse_json(text))
 
 
 def extract_questions(requests: DataFrame, body_col: str = "body") -> DataFrame:
@@ -213,7 +204,8 @@ def complete_requests(requests: DataFrame, client_factory: Callable[[], ModelCli
     as started before its first call and its replies are stored after the
     last, so a repeated task, or a later run with the same journal, reads the
     replies instead of calling again. Requests of a group that started but
-    never finished fail as ``interrupted``.
+    never finished fail as ``interrupted``. All calls are made here and their
+    replies stored, so the result can be used any number of times.
 
     Every exception of the client becomes a failure value. ``concurrency``
     tasks call at a time. Leave speculative execution off: a second copy of a
@@ -231,7 +223,8 @@ def complete_requests(requests: DataFrame, client_factory: Callable[[], ModelCli
         return int(row["request_id"]), reply.failure, reply.http_status, reply.body
 
     def call_group(rows: pd.DataFrame) -> pd.DataFrame:
-        folder, root = FileSystem.from_uri(f"{journal}/groups")
+        # Executors open the journal without Hadoop, whose name for the s3 scheme they don't know.
+        folder, root = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", f"{journal}/groups"))
         path = f"{root}/{rows['call_group'].iloc[0]}"
         started, finished = folder.get_file_info([f"{path}.started", f"{path}.json"])
         if finished.type == FileType.File:
@@ -252,8 +245,9 @@ def complete_requests(requests: DataFrame, client_factory: Callable[[], ModelCli
         return pd.DataFrame(replies, columns=_REPLY_SCHEMA.names).astype({"http_status": "Int32"})
 
     grouped = stored.withColumn("call_group", F.pmod(F.xxhash64("request_id"), F.lit(groups)))
-    return grouped.repartition(concurrency, "call_group").groupBy("call_group").applyInPandas(
+    replies = grouped.repartition(concurrency, "call_group").groupBy("call_group").applyInPandas(
         call_group, _REPLY_SCHEMA)
+    return stored_once(replies, f"{journal}/replies")
 
 
 class RecordedReplyClient(ModelClient):
@@ -357,6 +351,21 @@ def classify_outcomes(calls: DataFrame) -> DataFrame:
     })
 
 
+def answer_stability(outcomes: DataFrame) -> DataFrame:
+    """Per question: n_answers, n_distinct_sql, usual_sql and agreement, the share of answers that equal it.
+
+    Needs normalized and sql of successful answers. Equal answers are counted
+    first, so a question asked very often is spread until few rows are left.
+    Ties go to the smallest text.
+    """
+    texts = outcomes.groupBy("normalized", "sql").agg(F.count(F.lit(1)).alias("n"))
+    usual = F.min(F.struct((-F.col("n")).alias("rank"), F.col("sql").alias("text"))).alias("usual")
+    questions = texts.groupBy(F.col("normalized").alias("question")).agg(
+        F.sum("n").alias("n_answers"), F.count(F.lit(1)).alias("n_distinct_sql"), usual)
+    return questions.select("question", "n_answers", "n_distinct_sql", F.col("usual.text").alias("usual_sql"),
+                            (-F.col("usual.rank") / F.col("n_answers")).alias("agreement"))
+
+
 def leftover_markup(outcomes: DataFrame) -> DataFrame:
     """Flags for successful answers: empty SQL, backticks, not starting with a query."""
     sql = F.col("sql")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetstar.operators import questions as Q
+from sheetstar.operators.quota import send_schedule
 from sheetstar.operators.sequence import last_valid_before, previous_row
 from sheetstar.session import read_spread, read_table, scratch_path
 
@@ -215,6 +216,17 @@ def answer_cache_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def answer_stability_by_question(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the model's answers to each question agree."""
+    answers = batch_outcomes(spark, data_dir).filter((F.col("status") == 200) & (F.col("sql") != ""))
+    return Q.answer_stability(answers.withColumn("normalized", Q.fold_question(F.col("question"))))
+
+
+def question_send_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each accepted question may go to the model under its quota of 30 a minute."""
+    return send_schedule(Q.accepted(extracted(spark, data_dir)))
+
+
 def answer_leftover_markup(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.leftover_markup(batch_outcomes(spark, data_dir))
 

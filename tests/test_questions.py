@@ -1,10 +1,14 @@
 """Request bodies and model replies below are made up for the tests."""
 
+import datetime as dt
 import json
+import random
+import shutil
 
 from pyspark.sql import functions as F
 
 from sheetstar.operators import questions as Q
+from sheetstar.operators.quota import send_schedule
 
 FENCED = "```sql\nSELECT 1\n```"
 UPPER = "```SQL\nSELECT 1\n```"
@@ -108,6 +112,11 @@ def test_each_request_is_called_once_at_most(spark, tmp_path):
     assert [first[i]["failure"] for i in range(5)] == ["timeout", "connect_error", "timeout", "client_error", None]
     assert len(first) == 30 and first[5]["http_status"] == 200 and first[5]["body"] == reply("SELECT 5")
     assert replies() == first
+    # both sides of a join read stored replies; a second run of the calls would show here
+    calls = Q.complete_requests(df, CountingClient, str(journal), concurrency=3, group_rows=5)
+    assert calls.join(calls.select("request_id", F.col("body").alias("again")), "request_id").where(
+        F.col("body").eqNullSafe(F.col("again"))).count() == 30
+    shutil.rmtree(journal / "replies")
     # a group whose replies were never stored was interrupted; it isn't called again
     lost = next((journal / "groups").glob("*.json"))
     n_lost = len(json.loads(lost.read_text()))
@@ -117,11 +126,11 @@ def test_each_request_is_called_once_at_most(spark, tmp_path):
 
 
 def test_the_last_of_repeated_keys_counts(spark):
-    bodies = ['{"question":"a","question":"b"}', '{"question":1,"x":{"y":2},"question":"b"}',
+    bodies = ['{"question":"a","question":"b"}', '{"question":"x","o":{"a":1,"a":{"b":2,"b":[{"c":1,"c":2}]}}}', '{"question":1,"x":{"y":2},"question":"b"}',
               '{"question":"a","question":"b"} and more', '{"question":"a","question":"b"}],[{"v":1}']
     df = spark.createDataFrame(list(enumerate(bodies)), "request_id long, body string")
     got = [r["question"] for r in Q.extract_questions(df).orderBy("request_id").collect()]
-    assert got == ["b", "b", None, None]
+    assert got == ["b", "x", "b", None, None]
     twice = '{"choices":[],' + reply("SELECT 1")[1:]
     assert Q.extract_sql(spark.createDataFrame([(twice,)], "body string")).first()["sql"] == "SELECT 1"
 
@@ -134,3 +143,29 @@ def test_payload_shape(spark):
     assert [m["role"] for m in payload["messages"]] == ["system", "user"]
     assert "vw_fatf_dashboard" in payload["messages"][0]["content"]
     assert payload["messages"][1]["content"] == "score moyen TC"
+
+
+def test_send_schedule_equals_a_queue(spark):
+    rng = random.Random(8)
+    start = dt.datetime(2026, 3, 1, 23, 50)
+    arrivals = [start + dt.timedelta(seconds=rng.choice([0, 30, 59.5, 200, 90_000]) + rng.randint(0, 300)) for _ in range(300)]
+    requests = sorted((at, i) for i, at in enumerate(arrivals))
+    expected, minute, used = {}, dt.datetime.min, 0
+    for at, i in requests:
+        own = at.replace(second=0, microsecond=0)
+        if own > minute:
+            minute, used = own, 0
+        elif used == 7:
+            minute, used = minute + dt.timedelta(minutes=1), 0
+        used += 1
+        expected[i] = (minute, used, (minute - own) // dt.timedelta(minutes=1))
+    df = spark.createDataFrame([(i, at) for at, i in requests], "request_id long, received_at timestamp_ntz")
+    got = {r[0]: tuple(r)[1:] for r in send_schedule(df, quota=7).collect()}
+    assert got == expected and max(wait for _, _, wait in got.values()) > 5
+    assert send_schedule(df.limit(0)).count() == 0
+
+
+def test_answer_stability(spark):
+    answers = [("a", "S 1"), ("a", "S 2"), ("a", "S 2"), ("a", "s 2"), ("b", "z"), ("b", "y")]
+    found = Q.answer_stability(spark.createDataFrame(answers, "normalized string, sql string"))
+    assert {tuple(r) for r in found.collect()} == {("a", 4, 3, "S 2", 0.5), ("b", 2, 2, "y", 0.5)}
