@@ -71,9 +71,10 @@ class Element(NamedTuple):
     tag: str
     others: tuple[int, ...]
     marked: bool
+    context: str  # the nearest element around the text that is a block or a link
 
 
-OUTSIDE = Element("", (), False)
+OUTSIDE = Element("", (), False, "")
 
 
 def _named_other(attributes: str) -> bool:
@@ -97,7 +98,7 @@ def _inside(parent: Element, tag: str, attributes: str, number: int) -> Element:
             others = tuple(o for o in others if o < 0)
     elif _is_other(tag, attributes, parent.marked):
         others += (-number if tag in OTHER_TAGS - WRAPPERS or tag == "header" else number,)
-    return Element(tag, others, parent.marked or tag in ARTICLE)
+    return Element(tag, others, parent.marked or tag in ARTICLE, tag if tag in BLOCKS or tag == "a" else parent.context)
 
 
 def blocks_of(page: str) -> list[Block]:
@@ -124,8 +125,12 @@ def blocks_of(page: str) -> list[Block]:
 
 
 def _read(page: str) -> Iterator[tuple[str, str, list[str], tuple[int, ...], bool]]:
-    """Blocks with the numbers of the elements around them that say they aren't part of the article."""
+    """Blocks with the numbers of the elements around them that say they aren't part of the article.
+
+    Time grows with the page's length, also if tags are cut off or never closed.
+    """
     stack: list[Element] = []
+    is_open: Counter[str] = Counter()
     pieces: list[str] = []
     tags: list[str] = []
     at, end = 0, len(page)
@@ -134,12 +139,19 @@ def _read(page: str) -> Iterator[tuple[str, str, list[str], tuple[int, ...], boo
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            _, others, marked = stack[-1] if stack else OUTSIDE
-            context = next((e.tag for e in reversed(stack) if e.tag in BLOCKS or e.tag == "a"), "")
+            _, others, marked, context = stack[-1] if stack else OUTSIDE
             yield text, context, tags.copy(), others, marked
             tags.clear()
 
+    def close_from(depth: int) -> None:
+        is_open.subtract(e.tag for e in stack[depth:])
+        del stack[depth:]
+
+    last = page.rfind(">")
     while at < end:
+        if at > last:  # only a comment that never ends can still be markup
+            pieces.append(page[at:].partition("<!--")[0])
+            break
         found = MARKUP.search(page, at)
         pieces.append(page[at:found.start() if found else end])
         if not found:
@@ -155,9 +167,8 @@ def _read(page: str) -> Iterator[tuple[str, str, list[str], tuple[int, ...], boo
         if tag not in ARTICLE:
             tags.append(tag)
         if found[1]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if depth is not None:
-                del stack[depth:]
+            if is_open[tag]:
+                close_from(next(i for i in range(len(stack) - 1, -1, -1) if stack[i].tag == tag))
             continue
         if tag in EMPTY or found[3].endswith("/"):
             continue
@@ -165,13 +176,15 @@ def _read(page: str) -> Iterator[tuple[str, str, list[str], tuple[int, ...], boo
             close = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
             at = close.end() if close else end
             continue
-        if tag in BLOCKS:  # a new block ends an open paragraph, a new item the one before
+        # A new block ends an open paragraph, a new item the one before.
+        if tag in BLOCKS and (is_open["p"] or tag == "li" and is_open["li"]):
             for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == "p" or stack[i][0] == tag == "li":
-                    del stack[i:]
+                if stack[i].tag == "p" or stack[i].tag == tag == "li":
+                    close_from(i)
                     break
-                if stack[i][0] in CONTAINERS:
+                if stack[i].tag in CONTAINERS:
                     break
+        is_open[tag] += 1
         stack.append(_inside(stack[-1] if stack else OUTSIDE, tag, found[3], at))
     yield from block()
 

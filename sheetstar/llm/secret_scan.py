@@ -12,8 +12,10 @@ import base64
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -99,9 +101,10 @@ def find_spans(text: str | None, models: Models) -> list[Span]:
     text = text or ""
     found = patterned(text)
     added = []
+    starts = [start for start, _, _ in found]
+    furthest = [0, *accumulate((end for _, end, _ in found), max)]  # end of the spans up to each
     for m in TOKEN.finditer(text):
-        free = all(m.end() <= start or end <= m.start() for start, end, _ in found)
-        if free and lead(m[0], models) > LEAST_LEAD:
+        if furthest[bisect_left(starts, m.end())] <= m.start() and lead(m[0], models) > LEAST_LEAD:
             added.append((*m.span(), "random"))
     return sorted(found + added, key=lambda s: (s[0], KINDS.index(s[2]))) if added else found
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache
 from pathlib import Path
 
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 # How the rank files' tokenizer splits text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_50k.tiktoken"
+# White space so long that the pattern's search for its end fails.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 
 
 @lru_cache(maxsize=2)
@@ -35,14 +38,26 @@ def read_ranks(path: str | None = None) -> bytes:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS)).read_bytes()
 
 
+def count_tokens(text: str, encoding: tiktoken.Encoding) -> int:
+    """Tokens of a text of any length and any content."""
+    total = at = 0
+    for run in LONG_SPACE.finditer(text):
+        # The pattern takes a run as one piece, but leaves its last character to a word that follows.
+        end = run.end() - (run.end() < len(text))
+        total += len(encoding.encode_ordinary(text[at:run.start()]))
+        total += len(encoding._encode_single_piece(text[run.start():end]))
+        at = end
+    return total + len(encoding.encode_ordinary(text[at:]))
+
+
 def token_count(text: Column, ranks: bytes) -> Column:
     """Tokens of a text column; null and empty texts have none."""
     shared = SparkSession.active().sparkContext.broadcast(ranks)  # under 1 MB
 
     @F.arrow_udf("long")
     def counted(texts: pa.Array) -> pa.Array:
-        encode = _encoding(shared.value).encode_ordinary
-        return pa.array([len(encode(t)) if t else 0 for t in texts.to_pylist()], pa.int64())
+        encoding = _encoding(shared.value)
+        return pa.array([count_tokens(t, encoding) if t else 0 for t in texts.to_pylist()], pa.int64())
 
     return counted(text)
 
