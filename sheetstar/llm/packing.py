@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +35,9 @@ CACHED_WORDS, LONGEST_CACHED = 1 << 19, 64
 # A control character that text hardly ever has; it parts words that are encoded together.
 MARK, WORDS_AT_ONCE = "\x01", 200
 # Punctuation that closes words; an apostrophe may begin a token with the letters after it.
-CLOSING = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+CLOSING = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 # Rows whose words are held at once.
-ROWS_AT_ONCE = 256
+ROWS_AT_ONCE = 1024
 # BM25: how soon repeated terms saturate, and how much a document's length counts.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 # Neighbours ranked at a time.
@@ -44,7 +45,7 @@ FIRST_NEIGHBOURS = 32
 
 
 @lru_cache(maxsize=1)
-def _encoder(model: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
+def _encoder(model: str) -> tuple[Tokenizer, dict[str, bytes]]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # every core has a task already
     tokenizer = Tokenizer.from_str(model)
     tokenizer.encode_special_tokens = True  # names of special tokens are ordinary text here
@@ -68,32 +69,49 @@ def _encode_words(words: list[str], tokenizer: Tokenizer, kind: np.dtype) -> Ite
                 yield np.array(encoded.ids, kind).tobytes()
 
 
-def encode(texts: list[str | None], model: str, kind: np.dtype) -> list[bytes]:
-    """Token ids of whole texts as numbers of type ``kind``; null has none.
-
-    The tokenizer must ignore case, drop white space, and never join tokens
-    across white space or between a letter and the punctuation after it. So
-    each word is encoded once, apart from what closes it, and remembered.
-    """
+def _ids_of(words: list[str], model: str, kind: np.dtype) -> list[bytes]:
+    """The ids of distinct words; each is encoded once, apart from the punctuation that closes it, and remembered."""
     tokenizer, known = _encoder(model)
     if len(known) > CACHED_WORDS:
         known.clear()
-    # Bytes are lower-cased and split by ASCII rules only.
-    rows = [(t or "").encode().lower().split() for t in texts]
-    new = [w for w in set().union(*rows) if w not in known]
-    stems = [w.rstrip(CLOSING) for w in new]
-    closed = {w: (s, w[len(s):]) for w, s in zip(new, stems, strict=True) if len(s) < len(w) and s.isalpha()}
-    parts = {p for pair in closed.values() for p in pair}.union(w for w in new if w not in closed)
-    plain = [w for w in parts if w not in known]
-    known.update(zip(plain, _encode_words([w.decode() for w in plain], tokenizer, kind), strict=True))
+    new = [w for w in words if w not in known]
+    closed = {}
+    for word in new:
+        stem = word.rstrip(CLOSING)
+        if len(stem) < len(word) and stem.isascii() and stem.isalpha():
+            closed[word] = stem, word[len(stem):]
+    plain = {p for pair in closed.values() for p in pair}.union(w for w in new if w not in closed)
+    plain = [w for w in plain if w not in known]
+    known.update(zip(plain, _encode_words(plain, tokenizer, kind), strict=True))
     known.update((w, known[stem] + known[end]) for w, (stem, end) in closed.items())
-    ids = [b"".join(map(known.__getitem__, words)) for words in rows]
+    ids = list(map(known.__getitem__, words))
     for word in {*new, *plain}:
         if len(word) > LONGEST_CACHED:
             del known[word]
     return ids
 
 
+def encode(texts: pa.Array, model: str, kind: np.dtype) -> list[bytes]:
+    """Token ids of whole texts as numbers of type ``kind``; null has none.
+
+    The tokenizer must ignore case, drop white space, and never join tokens
+    across white space or between a letter and the punctuation after it.
+    """
+    # Both functions go by ASCII rules only.
+    rows = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words = rows.flatten().dictionary_encode()
+    ids = _ids_of(words.dictionary.to_pylist(), model, kind)
+    sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // kind.itemsize
+    of_word = words.indices.to_numpy()
+    size = sizes[of_word]
+    ends = np.concatenate([[0], np.cumsum(size)])
+    shift = (np.cumsum(sizes) - sizes)[of_word] - ends[:-1]
+    line = np.frombuffer(b"".join(ids), kind)[np.arange(ends[-1]) + np.repeat(shift, size)].tobytes()
+    first = rows.offsets.to_numpy()
+    cuts = (ends[first - first[0]] * kind.itemsize).tolist()
+    return [line[a:b] for a, b in pairwise(cuts)]
+
+
 def read_tokenizer(path: str | None = None) -> str:
     """A tokenizer file; by default the one that splits at white space, in the folder TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), encoding="utf-8") as file:
@@ -240,7 +258,7 @@ def pack_documents(docs: DataFrame, key: str, text: str, model: str, end_id: int
 
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
-        parts = (texts.slice(i, ROWS_AT_ONCE).to_pylist() for i in range(0, len(texts), ROWS_AT_ONCE))
+        parts = (texts.slice(i, ROWS_AT_ONCE) for i in range(0, len(texts), ROWS_AT_ONCE))
         return pa.array([ids + end for part in parts for ids in encode(part, shared.value, kind)], pa.binary())
 
     tokens = written(docs.select(F.col(key).alias("key"), encoded(F.col(text)).alias("ids")), "tokens")
