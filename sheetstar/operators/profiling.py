@@ -16,6 +16,7 @@ from sheetstar.functions.dates import with_report_date, with_report_date_format
 from sheetstar.functions.text import normalize_key
 from sheetstar.operators.cleaning import any_cell_filled, clean_sheet
 from sheetstar.operators.headers import SheetLayout, lookup_layout, sheet_layout
+from sheetstar.operators.names import nearest_names
 from sheetstar.operators.ranking import free_name
 from sheetstar.operators.scoring import metric_scores, score_wide, scored_cells
 from sheetstar.operators.sequence import numbered, previous_row
@@ -196,6 +197,51 @@ def score_history(clean: DataFrame, layout: SheetLayout) -> DataFrame:
              "source_file", "file_time", "row_id")
 
 
+def deficiency_periods(clean: DataFrame, layout: SheetLayout) -> DataFrame:
+    """Per country and metric, the runs of reports that rated it deficient (score 1 or 2).
+
+    Each report counts in its latest copy; reports that leave the metric
+    unrated neither break nor extend a run. A run ends with the next report
+    that rates the metric 3 or 4; end_date and days are null while there is none.
+    Copies merge map-side, so a window holds one row per report of a country.
+    """
+    scored = clean.select("country", "report_date", "file_time", "row_id",
+                          F.array(*metric_scores(layout)).alias("scores"))
+    reports = scored.groupBy("country", "report_date").agg(
+        F.max_by("scores", F.struct("file_time", "row_id")).alias("latest"))
+    per_metric = F.array(*[F.struct(
+        F.lit(m.code).alias("metric_code"), F.get("latest", F.lit(i)).alias("score"),
+    ) for i, m in enumerate(layout.ordered_metrics)])
+    rated = reports.select("country", "report_date", F.inline(per_metric)).filter(F.col("score") > 0)
+
+    history = Window.partitionBy("country", "metric_code").orderBy("report_date")
+    # Repairs so far tell the runs apart: reports of one run have the same number of them before.
+    repaired = F.col("score") > 2
+    runs = rated.select("country", "metric_code", "report_date", "score",
+                        F.count_if(repaired).over(history).alias("run"),
+                        F.lead("report_date").over(history).alias("next_date")).filter(~repaired)
+    periods = runs.groupBy("country", "metric_code", "run").agg(
+        F.min("report_date").alias("start_date"),
+        F.max_by("next_date", "report_date").alias("end_date"),
+        F.count(F.lit(1)).alias("n_reports"),
+        F.min("score").alias("worst_score"))
+    days = F.date_diff(F.to_date("end_date"), F.to_date("start_date")).cast("long")
+    return periods.select("country", "metric_code", "start_date", "end_date", "n_reports", "worst_score",
+                          days.alias("days"))
+
+
+def unmatched_suggestions(star: Star) -> DataFrame:
+    """Countries without a lookup entry, each with the lookup key nearest in spelling.
+
+    country, n_rows, suggestion and distance in single-character edits.
+    """
+    countries = unmatched_countries(star).select("country", "n_rows").checkpoint()
+    names = star.lookup_keyed.select(F.col("lookup_key").alias("name"))
+    nearest = nearest_names(countries.select(F.col("country").alias("text")), names)
+    return countries.join(nearest, countries["country"] == nearest["text"]).select(
+        "country", "n_rows", "suggestion", "distance")
+
+
 def late_file_arrivals(sheet: DataFrame) -> DataFrame:
     """Per workbook: snapshot_day, file_time, lag_hours after that midnight, n_rows."""
     per_file = sheet.groupBy("source_file").agg(

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sheetstar.functions.text import fold_question, strip
+from sheetstar.operators.names import mentions
 from sheetstar.operators.star import VIEW_COLUMNS
 from sheetstar.session import stored_once
 
@@ -375,3 +376,20 @@ def leftover_markup(outcomes: DataFrame) -> DataFrame:
         sql.contains("`").alias("has_backticks"),
         sql.rlike(r"(?iU)^(select|with)[\s(]").alias("starts_with_query"),
     )
+
+
+def country_demand(questions: DataFrame, names: DataFrame) -> DataFrame:
+    """How often accepted questions mention each name: country, n_requests, n_sessions, has_ratings.
+
+    ``questions`` has session_id and normalized, one row per request; ``names``
+    has name (folded like questions) and has_ratings, once per name. Equal
+    questions of a session are counted before the search, and each text is
+    searched once, so a question that fills the log costs no more than another.
+    """
+    asked = questions.groupBy("normalized", "session_id").agg(F.count(F.lit(1)).alias("n"))
+    found = mentions(asked.select(F.col("normalized").alias("text")), names)
+    per_session = asked.join(found, asked["normalized"] == found["text"]).groupBy("name", "session_id").agg(
+        F.sum("n").alias("n"))
+    demand = per_session.groupBy("name").agg(
+        F.sum("n").alias("n_requests"), F.count("session_id").alias("n_sessions"))
+    return demand.join(names, "name").select(F.col("name").alias("country"), "n_requests", "n_sessions", "has_ratings")

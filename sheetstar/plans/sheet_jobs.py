@@ -108,6 +108,17 @@ def report_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.score_history(star.clean, star.layout)
 
 
+def deficiency_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each country was rated deficient on each metric, and how long the repair took."""
+    star = load_star(spark, data_dir)
+    return profiling.deficiency_periods(star.clean, star.layout)
+
+
+def unmatched_country_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each country without a continent, the lookup entry that may be meant."""
+    return profiling.unmatched_suggestions(load_star(spark, data_dir))
+
+
 def late_file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     sheet, _ = _sheet(spark, data_dir)
     return profiling.late_file_arrivals(sheet)
