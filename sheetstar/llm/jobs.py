@@ -89,12 +89,12 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document a mix of all sources by weight takes."""
+    """How much of each document a mix of all sources by weight takes, and where each copy goes."""
     docs = read_table(spark, data_dir, "documents").select(
         "doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
     mixed = mixing.mix_sources(docs, "source", "size", ["doc_id", "size"], weight_of_source, shards=SHARDS)
     return mixed.select("doc_id", "size", "source_size", "target",
-                        (F.col("size") * F.size("draws")).alias("taken"))
+                        (F.col("size") * F.size("draws")).alias("taken"), "draws")
 
 
 def link_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

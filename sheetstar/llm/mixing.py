@@ -6,7 +6,8 @@ to the halves by a multivariate hypergeometric draw, so each output shard
 has its exact share and a random composition. A source's documents lie on a
 line of words in random order; its blocks are consecutive pieces of that
 line, so no two shards draw the same piece, and a source that is wanted more
-than once starts again from the line's beginning.
+than once starts again from the line's beginning. The mix takes a document
+once for each dealt block that its middle lies in.
 """
 
 from __future__ import annotations
@@ -72,11 +73,12 @@ def mix_sources(docs: DataFrame, source: str, size: str, order: list[str],
     ``weight_of`` gives the weight of the n-th source in code point order,
     null last. All sources together get ``share`` times the corpus, each at
     most ``most`` times its own size. ``draws`` lists where the document goes:
-    one output shard and a random position in it for each time that the mix
+    one output shard and a random position in it for each dealt block that
     takes it, none if it is left out. A source's words come within one
     document of its target. ``order`` names columns that tell rows apart;
     rows equal in all of them are interchangeable. A row of size 0 is drawn
-    with its neighbours. The result doesn't depend on how rows are stored.
+    with its neighbours; a source without words gives nothing. The result
+    doesn't depend on how rows are stored.
 
     One row per source passes through the driver to share out the quotas.
     """
@@ -93,12 +95,14 @@ def mix_sources(docs: DataFrame, source: str, size: str, order: list[str],
     totals.sort(key=lambda r: (r[0] == "", r[0]))
     sizes = [n for _, n in totals]
     targets = fill_targets(sizes, [weight_of(i) for i in range(len(sizes))], share * sum(sizes), most)
-    words = max(1, round(sum(targets) / (shards * BLOCKS_PER_SHARD)))
-    quotas = np.array([-int(-t // words) for t in targets], dtype=np.int64)
+    words = sum(targets) / (shards * BLOCKS_PER_SHARD)
+    quotas = np.array([max(1, round(t / words)) if t else 0 for t in targets], dtype=np.int64)
+    # A source's blocks are dealt to the shards in turn: shard i takes those before the i-th cut, in words.
     dealt = split_quotas(quotas, shards, np.random.default_rng(seed)).cumsum(axis=0)
+    ends = dealt * (np.array(targets) / np.maximum(quotas, 1))
     sources = spark.createDataFrame(
-        [(k, n, t, dealt[:, i].tolist()) for i, ((k, n), t) in enumerate(zip(totals, targets, strict=True))],
-        f"`{key}` string, source_size long, target double, `{cuts}` array<long>",
+        [(k, n, t, ends[:, i].tolist()) for i, ((k, n), t) in enumerate(zip(totals, targets, strict=True))],
+        f"`{key}` string, source_size long, target double, `{cuts}` array<double>",
     )
 
     running = Window.partitionBy(key).orderBy(part)
@@ -106,14 +110,12 @@ def mix_sources(docs: DataFrame, source: str, size: str, order: list[str],
     line = Window.partitionBy(key, part).orderBy(at, *order).rowsBetween(Window.unboundedPreceding, 0)
     docs = placed.drop("source_size", "target", "draws").withColumn(at, F.sum(size).over(line) - F.col(size))
 
-    def position(turn: Column) -> Column:
-        return turn * F.col("source_size") + F.col(before) + F.col(at)
+    def shard(turn: Column) -> Column:
+        """The shard that was dealt the block around the document's middle; ``shards`` if none was."""
+        middle = turn * F.col("source_size") + F.col(before) + F.col(at) + F.col(size) / F.lit(2)
+        return F.size(F.filter(F.col(cuts), lambda end: end <= middle))
 
-    turns = F.filter(
-        F.sequence(F.lit(0), F.lit(most - 1)),
-        lambda turn: position(turn) + F.col(size) / F.lit(2) <= F.col("target"))
-    draws = F.transform(turns, lambda turn: F.struct(
-        F.least(F.lit(shards - 1), F.size(F.filter(
-            F.col(cuts), lambda cut: cut <= F.floor(position(turn) / F.lit(words))))).alias("shard"),
-        F.xxhash64(F.lit(seed), turn, *order).alias("position")))
+    dealt_to = F.transform(F.sequence(F.lit(0), F.lit(most - 1)), lambda turn: F.struct(
+        shard(turn).alias("shard"), F.xxhash64(F.lit(seed), turn, *order).alias("position")))
+    draws = F.filter(dealt_to, lambda draw: draw["shard"] < shards)
     return docs.join(starts, [key, part]).withColumn("draws", draws).drop(key, part, at, before, cuts)

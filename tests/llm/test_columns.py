@@ -3,6 +3,8 @@
 import re
 from collections import defaultdict
 
+import numpy as np
+
 from sheetstar.llm import decontamination, mixing, sharding
 
 DOCS = "doc_id long, text string, source string, _range int"
@@ -60,6 +62,21 @@ def test_mix_meets_targets_and_is_the_same_for_any_storage(spark):
     assert all(abs(taken[s] - t) <= 8 for s, t in target.items())
 
 
+def test_documents_go_where_the_tree_deals_their_blocks(spark, monkeypatch):
+    def deal(quotas, shards, rng):
+        # The first source's blocks all go to shard 2, half of the second's to shard 0 and the rest nowhere.
+        out = np.zeros((shards, len(quotas)), np.int64)
+        out[2, 0], out[0, 1] = quotas[0], quotas[1] // 2
+        return out
+
+    monkeypatch.setattr(mixing, "split_quotas", deal)
+    docs = spark.createDataFrame([(i, None, "ab"[i % 2], 0) for i in range(400)] + [(1000, None, "c", 0)], DOCS)
+    docs = docs.selectExpr("*", "if(source = 'c', 0, 10) as size")
+    found = mixing.mix_sources(docs, "source", "size", ["doc_id"], lambda i: 1, share=1.0, shards=4).collect()
+    shards = {s: [d["shard"] for r in found if r["source"] == s for d in r["draws"]] for s in "abc"}
+    assert shards == {"a": [2] * 200, "b": [0] * 100, "c": []}
+
+
 def words(text):
     lowered = (text or "").translate(str.maketrans(decontamination.UPPER, decontamination.LOWER))
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
