@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import groupby
 from operator import eq
 
 import numpy as np
@@ -26,9 +27,23 @@ LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 # Share of a document's word characters that may be lost with failing lines.
 MOST_LOST = 0.3
-# A line fails with more symbols, or more exclamation marks and pipes standing alone, per word.
-MOST_SYMBOLS_PER_WORD = 0.3
+# A line fails with more symbols per word, unless they are so few as in a section break.
+MOST_SYMBOLS_PER_WORD = 1
+FREE_SYMBOLS = 3
+# A line fails with more exclamation marks per word.
 MOST_MARKS_PER_WORD = 0.3
+# A menu on one line: entries of few words each, with separators standing alone between them.
+SEPARATOR = re.compile(r"(?:^|\s)[|»·•](?=\s|$)")
+ENTRY_WORDS = 3
+# A menu with one entry a line: so many short lines in a row without an end mark, a third of them common entries.
+MENU_LINES = 4
+END_MARKS = tuple(".!?:;,…。！？)}]{\"'”»")
+MENU_ENTRY = re.compile(
+    r"(?i)\W*(home( ?page)?|about( us)?|contacts?( us)?|news|search|help|faqs?|shop|store|blog|products?|services|"
+    r"log ?in|sign (in|up)|register|site ?map|careers|jobs|press|support|my account|cart|menu|privacy|"
+    r"accueil|startseite|kontakt|impressum|inicio|contacto)\W*")
+# A list of teasers: so many lines in a row that break off.
+TEASER_LINES = 3
 # Lines of so many words or more are checked for repetition (few distinct words, words said twice) and shouting.
 LONG_LINE = 8
 LEAST_DISTINCT = 0.3
@@ -86,13 +101,47 @@ def _is_notice(line: str) -> bool:
     return sum(notices) > MOST_NOTICE * len(line)
 
 
+def _is_menu(line: str, words: int) -> bool:
+    """Whether a line consists of short entries between separators; a table row has them at both ends."""
+    separators = len(SEPARATOR.findall(line))
+    if not separators or (line.strip()[0] == line.strip()[-1] == "|" and separators > 2):
+        return False
+    return words - separators <= ENTRY_WORDS * (separators + 1)
+
+
+def listed_lines(lines: list[str]) -> set[int]:
+    """Places of lines that stand in a menu with one entry a line, or in a list of teasers.
+
+    Such lines show only by their neighbours: alone, an entry looks like a
+    heading, and a teaser like a sentence that trails off. Blank lines between
+    them don't count.
+    """
+    def kind(place: int) -> str:
+        line = lines[place].rstrip()
+        if line.endswith(("...", "…")):
+            return "teaser"
+        return "entry" if not line.endswith(END_MARKS) and len(line.split(None, ENTRY_WORDS)) <= ENTRY_WORDS else ""
+
+    found: set[int] = set()
+    for name, run in groupby((i for i, line in enumerate(lines) if line.strip(SPACES)), kind):
+        places = list(run)
+        if name == "teaser" and len(places) >= TEASER_LINES:
+            found.update(places)
+        elif name == "entry" and len(places) >= MENU_LINES:
+            if 3 * sum(MENU_ENTRY.fullmatch(lines[i]) is not None for i in places) >= len(places):
+                found.update(places)
+    return found
+
+
 def line_fails(line: str) -> bool:
-    """Whether a line breaks a punctuation, navigation, repetition or boilerplate rule."""
+    """Whether a line by itself breaks a punctuation, navigation, repetition or boilerplate rule."""
     words = line.split()
     if not words:
         return False
     n = len(words)
-    if sum(line.count(c) for c in SYMBOLS) > MOST_SYMBOLS_PER_WORD * n and n > 2:
+    if sum(line.count(c) for c in SYMBOLS) > max(FREE_SYMBOLS, MOST_SYMBOLS_PER_WORD * n):
+        return True
+    if _is_menu(line, n):
         return True
     if line.count("!") > MOST_MARKS_PER_WORD * n and n > 2:
         return True
@@ -114,7 +163,8 @@ def judge(text: str | None) -> tuple[int, int, int, int, int, bool, str]:
     lines = text.split("\n")
     seen: set[str] = set()
     passed, duplicates, lost = [], 0, 0
-    for line in lines:
+    listed = listed_lines(lines)
+    for place, line in enumerate(lines):
         if not line.strip(SPACES):
             passed.append(line)
         elif line in seen:
@@ -122,7 +172,7 @@ def judge(text: str | None) -> tuple[int, int, int, int, int, bool, str]:
             lost += len(line)
         else:
             seen.add(line)
-            if line_fails(line):
+            if place in listed or line_fails(line):
                 lost += len(line)
             else:
                 passed.append(line)
