@@ -114,3 +114,13 @@ def test_header_helpers(spark):
     assert rename_columns(df, {"Pays": "country", "missing": "x"}, first="key").columns == [
         "key", "A   B", "country"
     ]
+
+
+def test_stored_rows_give_the_same_star_without_reading_the_sheet(spark, tmp_path):
+    make_star(spark, LOOKUP).sheet.write.parquet(str(tmp_path / "sheet"))
+    star = build_star(spark.read.parquet(str(tmp_path / "sheet")),
+                      spark.createDataFrame(LOOKUP, "Pays string, Continent string"))
+    stored = star.store_rows(str(tmp_path / "rows"))
+    assert sorted(stored.view.collect()) == sorted(star.view.collect())
+    assert stored.rated_metrics == star.rated_metrics
+    assert all("/rows/" in file for file in stored.cells.inputFiles())
