@@ -124,3 +124,14 @@ def test_stored_rows_give_the_same_star_without_reading_the_sheet(spark, tmp_pat
     assert sorted(stored.view.collect()) == sorted(star.view.collect())
     assert stored.rated_metrics == star.rated_metrics
     assert all("/rows/" in file for file in stored.cells.inputFiles())
+
+
+def test_no_join_meets_single_cells(spark):
+    # a made-up sheet of one report
+    sheet = spark.createDataFrame([("Borduria", "2020-01-01", "C", "HE", 1)],
+                                  "jurisdiction string, report_date string, r1 string, io1 string, row_id long")
+    lookup = spark.createDataFrame([("Borduria", "Europe")], "pays string, continent string")
+    star = build_star(sheet, lookup)
+    for rows in (star.fact, star.view, star.ratings):
+        above_unpivot = rows._jdf.queryExecution().executedPlan().toString().split("Expand", 1)[0]
+        assert "Join" not in above_unpivot
