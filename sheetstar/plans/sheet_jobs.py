@@ -142,5 +142,5 @@ def report_sample_by_continent(spark: SparkSession, data_dir: str,
 def latest_copy_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheet rows chosen as the latest copy of their report."""
     star = load_star(spark, data_dir)
-    chosen = profiling.report_latest_copies(star.clean).select("row_id")
+    chosen = profiling.report_latest_copies(star.clean).select("row_id").checkpoint()  # read by every step of a load
     return star.sheet.join(small_side(chosen, star.max_broadcast_rows), "row_id", "left_semi")
