@@ -144,11 +144,15 @@ def country_latest_report(view: DataFrame) -> DataFrame:
     )
 
 
-def score_change_between_reports(view: DataFrame) -> DataFrame:
-    """Per country, metric and report date: score, previous date and score, change."""
-    scores = view.groupBy("country", "metric_code", "report_date").agg(
-        F.avg(_score()).alias("score")
-    )
+def score_change_between_reports(ratings: DataFrame) -> DataFrame:
+    """Per country, metric and report date: score, previous date and score, change.
+
+    ``ratings`` are view rows, or ratings added up already (``score_sum`` and
+    ``n_facts`` in place of ``score_numeric``).
+    """
+    added_up = "score_sum" in ratings.columns
+    mean = F.sum("score_sum") / F.sum("n_facts") if added_up else F.avg(_score())
+    scores = ratings.groupBy("country", "metric_code", "report_date").agg(mean.alias("score"))
     window = Window.partitionBy("country", "metric_code").orderBy("report_date")
     return (
         scores.withColumns({

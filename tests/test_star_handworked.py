@@ -135,3 +135,13 @@ def test_no_join_meets_single_cells(spark):
     for rows in (star.fact, star.view, star.ratings):
         above_unpivot = rows._jdf.queryExecution().executedPlan().toString().split("Expand", 1)[0]
         assert "Join" not in above_unpivot
+
+
+def test_changes_from_added_up_ratings(spark):
+    star = make_star(spark, [*LOOKUP, ("zubrowka", "Asia"), ("ZUBROWKA", None)], allow_duplicates=True)
+    totals = star.totals_by_metric("country", "report_date")
+    assert totals.count() < star.ratings.count()
+    added_up, one_by_one = ({tuple(r) for r in analytics.score_change_between_reports(ratings).collect()}
+                            for ratings in (totals, star.ratings))
+    assert added_up == one_by_one
+    assert ("zubrowka", "R.1", dt.datetime(2022, 4, 1), 1.0, dt.datetime(2021, 3, 4), 4.0, -3.0) in added_up
